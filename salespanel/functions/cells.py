@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from salespanel.constants import MISSING_TOKENS
 
-BLANK_PATTERN = r"^ *$"
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+BLANK_PATTERN = r"^ *\z"
+NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 EMPTY = "empty"
 TOKEN = "token"
@@ -57,11 +57,20 @@ def cell_sales(cell: Column) -> Column:
     return F.when(is_number(cell), F.trim(cell).try_cast("double")).otherwise(F.lit(0.0))
 
 
+PLAIN_DIGITS_PATTERN = r"^[0-9]+\z"
+
+
 def cell_kind(cell: Column) -> Column:
-    """Classify a cell as empty, token, negative, decimal, integer or bad."""
+    """Classify a cell as empty, token, negative, decimal, integer or bad.
+
+    Null cells and bare digit runs are by far the most frequent, so they are
+    decided first with the cheapest tests.
+    """
     trimmed = F.trim(cell)
     return (
-        F.when(is_blank(cell), F.lit(EMPTY))
+        F.when(cell.isNull(), F.lit(EMPTY))
+        .when(cell.rlike(PLAIN_DIGITS_PATTERN), F.lit(INTEGER))
+        .when(is_blank(cell), F.lit(EMPTY))
         .when(is_token(cell), F.lit(TOKEN))
         .when(is_number(cell) & trimmed.startswith("-"), F.lit(NEGATIVE))
         .when(is_number(cell) & trimmed.contains("."), F.lit(DECIMAL))
@@ -70,9 +79,30 @@ def cell_kind(cell: Column) -> Column:
     )
 
 
+_TOKENS_ALT = "|".join(r"\Q" + t + r"\E" for t in MISSING_TOKENS)
+_SEP = "\u0001"
+# One cell of a joined line: blank, token or number, and then the end of the
+# cell (lookahead), so the alternatives never overlap and the repetition can
+# be possessive (no backtracking on long lines).
+_CELL = r"(?: *|" + _TOKENS_ALT + r"| *[+-]?[0-9]+(?:\.[0-9]+)? *)(?=" + _SEP + "|\\z)"
+# A whole line's cells joined by U+0001, null cells dropped.
+LINE_PATTERN = "^" + _CELL + "(?:" + _SEP + _CELL + r")*+\z"
+
+
+def all_cells_valid(cells: Column) -> Column:
+    """True when every cell of the array passes the cell rule: one regex per line."""
+    joined_ok = F.array_join(cells, _SEP).rlike(LINE_PATTERN)
+    no_separator_inside = ~F.exists(cells, lambda c: F.coalesce(c.contains(_SEP), F.lit(False)))
+    return F.coalesce(joined_ok & no_separator_inside, F.lit(False))
+
+
 def count_bad_cells(cells: Column) -> Column:
-    """Number of bad cells in an array of cells, without exploding it."""
-    return F.size(F.filter(cells, is_bad_cell))
+    """Number of bad cells in an array of cells, without exploding it.
+
+    Most lines are clean, so a single regex over the joined line settles them;
+    only lines failing it are checked cell by cell.
+    """
+    return F.when(all_cells_valid(cells), F.lit(0)).otherwise(F.size(F.filter(cells, is_bad_cell)))
 
 
 def count_cells_of_kind(cells: Column, kind: str) -> Column:

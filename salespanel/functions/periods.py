@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from salespanel.constants import MONTHLY, WEEKLY
 
-MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
-DASHED_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-SLASHED_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-COMPACT_PATTERN = r"^[0-9]{8}$"
+MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
+DASHED_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+SLASHED_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+COMPACT_PATTERN = r"^[0-9]{8}\z"
 
 
 def parse_month_header(header: Column) -> Column:

@@ -52,16 +52,36 @@ def files_as_of(checked: DataFrame, as_of, grain: str | None = None) -> DataFram
     return newest_per_source(landed)
 
 
-def pin_lines(lines: DataFrame, files: DataFrame, max_files: int = MAX_PINNED_FILES) -> DataFrame:
-    """Restrict ``lines`` to the file ids in ``files``.
+def small_files(files: DataFrame, max_files: int = MAX_PINNED_FILES):
+    """``(local relation, rows)`` of ``files`` when it holds at most ``max_files`` rows, else None.
+
+    Used for sets bounded by the configuration (one current file per source):
+    collecting them once ends the lineage of the file checks, so a plan built
+    on the result neither rescans the lines to re-derive the set nor needs a
+    shuffle to join it.
+    """
+    rows = files.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        return None
+    spark = files.sparkSession
+    return spark.createDataFrame(rows, files.schema), rows
+
+
+def pin_lines(lines: DataFrame, files: DataFrame, max_files: int = MAX_PINNED_FILES) -> tuple[DataFrame, DataFrame]:
+    """Restrict ``lines`` to the files in ``files``; returns (lines, files).
 
     When ``files`` is small (for example one current file per configured
-    source), its ids are collected and applied as ``file_id IN (...)``, which
-    Parquet turns into row-group skipping: a scan over years of history then
-    reads only the row groups of the current files. Otherwise a semi join is
-    kept and the planner chooses the strategy at run time.
+    source), its ids become ``file_id IN (...)``, which Parquet turns into
+    row-group skipping: a scan over years of history then reads only the row
+    groups of the current files, and the returned ``files`` is a local
+    relation that is broadcast. Otherwise a semi join is kept and the planner
+    picks the strategy from run-time sizes.
     """
-    ids = [r[0] for r in files.select("file_id").distinct().limit(max_files + 1).collect()]
-    if len(ids) <= max_files:
-        return lines.where(F.col("file_id").isin(ids)) if ids else lines.limit(0)
-    return lines.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    small = small_files(files, max_files)
+    if small is None:
+        return lines.join(files.select("file_id").distinct(), "file_id", "left_semi"), files
+    local, rows = small
+    ids = sorted({r["file_id"] for r in rows})
+    if not ids:
+        return lines.limit(0), local
+    return lines.where(F.col("file_id").isin(ids)), F.broadcast(local)

@@ -109,13 +109,21 @@ def with_header_checks(files: DataFrame) -> DataFrame:
     )
 
 
-def check_files(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFrame,
+                grain: str | None = None) -> DataFrame:
     """Every manifest row with its check results.
 
     Returns the manifest columns plus ``periods`` (array of dates), the counts
-    and ``ok`` / ``error``. Both sides of the join hold one row per file.
+    and ``ok`` / ``error``. Both sides of the join hold one row per file. With
+    ``grain`` set, only that grain's files are checked and only its line table
+    is read.
     """
-    stats = line_stats(tagged_lines(monthly_lines, weekly_lines))
+    if grain is None:
+        lines = tagged_lines(monthly_lines, weekly_lines)
+    else:
+        files = files.where(F.col("grain") == grain)
+        lines = (monthly_lines if grain == MONTHLY else weekly_lines).withColumn("grain", F.lit(grain))
+    stats = line_stats(lines)
     checked = with_header_checks(files).join(stats, ["grain", "file_id"], "left")
     zero = F.lit(0).cast("long")
     n_lines = F.coalesce(F.col("n_lines"), zero)

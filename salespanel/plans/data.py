@@ -39,8 +39,18 @@ class SalesData:
     def ingest_report(self) -> DataFrame:
         return validation.ingest_report(self.checked)
 
+    def checked_for(self, grain: str) -> DataFrame:
+        """Check results of one grain's files (reads only that grain's lines)."""
+        if "checked" in self.__dict__:
+            return self.checked.where(F.col("grain") == grain)
+        cache = self.__dict__.setdefault("_checked_by_grain", {})
+        if grain not in cache:
+            t = self.tables
+            cache[grain] = validation.check_files(t.landed_files, t.monthly_lines, t.weekly_lines, grain=grain)
+        return cache[grain]
+
     def current(self, grain: str) -> DataFrame:
-        return selection.current_files(self.checked, grain)
+        return selection.current_files(self.checked_for(grain), grain)
 
     @cached_property
     def current_monthly(self) -> DataFrame:
@@ -52,7 +62,9 @@ class SalesData:
 
     def facts_for(self, files: DataFrame, grain: str, keep: list[str] | None = None) -> DataFrame:
         """Long facts of the given files (read from the grain's line table)."""
-        lines = selection.pin_lines(self.tables.lines(grain), files)
+        keep = keep or ["source"]
+        files = files.select("file_id", "periods", *keep)
+        lines, files = selection.pin_lines(self.tables.lines(grain), files)
         return unpivot.unpivot_lines(lines, files, keep=keep)
 
     @cached_property

@@ -85,4 +85,45 @@ weekly_facts AS (
 brand_totals AS (
   SELECT source, brand, period, sum(sales) AS sales
   FROM monthly_facts WHERE brand IS NOT NULL GROUP BY ALL
+),
+line_sets AS (
+  SELECT grain, file_id,
+         list_sort(list(to_json({'b': brand, 'm': model, 'p': price, 'c': cells}))) AS line_set
+  FROM all_lines GROUP BY grain, file_id
+),
+copies AS (
+  SELECT f.file_id, f.source, f.landed_at,
+         first_value(f.file_id) OVER g AS original_file_id,
+         first_value(f.landed_at) OVER g AS original_landed_at
+  FROM landed_files f JOIN line_sets l ON l.file_id = f.file_id AND l.grain = f.grain
+  WINDOW g AS (PARTITION BY f.source, f.grain, f.id_header, f.period_header, l.line_set
+               ORDER BY f.landed_at, f.file_id)
+),
+resent AS (SELECT * FROM copies WHERE file_id <> original_file_id),
+history_files AS (
+  SELECT * FROM checked
+  WHERE error IS NULL AND grain = 'monthly' AND file_id NOT IN (SELECT file_id FROM resent)
+),
+history_facts AS (
+  SELECT h.source, l.file_id, h.collected_at, h.landed_at, h.periods[i] AS period, l.brand, l.model, l.price,
+         CASE WHEN regexp_full_match(l.cells[i], ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN CAST(trim(l.cells[i]) AS DOUBLE)
+              ELSE 0.0 END AS sales
+  FROM history_files h JOIN monthly_lines l ON l.file_id = h.file_id,
+  LATERAL (SELECT unnest(generate_series(1, len(l.cells))) AS i) g
+),
+snapshot_pairs AS (
+  SELECT file_id, source, collected_at,
+         lag(file_id) OVER (PARTITION BY source ORDER BY collected_at, landed_at, file_id) AS prev_file_id
+  FROM history_files
+),
+snapshot_sums AS (
+  SELECT file_id, brand, model, price, period, sum(sales) AS sales FROM history_facts GROUP BY ALL
+),
+compared AS (
+  SELECT p.source, p.file_id, p.prev_file_id, p.collected_at, c.brand, c.model, c.price, c.period,
+         o.sales AS prev_sales, c.sales
+  FROM snapshot_pairs p
+  JOIN snapshot_sums c ON c.file_id = p.file_id
+  JOIN snapshot_sums o ON o.file_id = p.prev_file_id AND o.brand IS NOT DISTINCT FROM c.brand
+       AND o.model IS NOT DISTINCT FROM c.model AND o.price IS NOT DISTINCT FROM c.price AND o.period = c.period
 )

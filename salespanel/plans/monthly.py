@@ -281,7 +281,7 @@ def brand_totals_as_of(spark: SparkSession, base_path: str, as_of=None) -> DataF
     data = SalesData(spark, base_path)
     if as_of is None:
         as_of = data.tables.landed_files.agg(F.max("landed_at")).first()[0]
-    files = selection.files_as_of(data.checked, as_of, "monthly")
+    files = selection.files_as_of(data.checked_for("monthly"), as_of, "monthly")
     facts = data.facts_for(files, "monthly")
     return (
         facts.where(F.col("brand").isNotNull())
