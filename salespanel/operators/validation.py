@@ -212,34 +212,22 @@ def bad_cells(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFram
     )
 
 
-def _equals(value: str):
-    return lambda k: k == F.lit(value)
-
-
 def cell_profile(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFrame) -> DataFrame:
     """Cells per (source, grain, kind) over every line of every landed file.
 
-    Counts per kind are taken per line with array filters, summed per file
-    before the shuffle, then rolled up to the file's source and grain.
+    Cells are exploded inside one code-generated stage and counted per
+    (file, kind) with a partial aggregation, so the shuffle carries a handful
+    of rows per file; only then are files mapped to their source and grain.
     """
-    kinds = ["empty", "token", "negative", "decimal", "integer", "bad"]
     lines = tagged_lines(monthly_lines, weekly_lines)
-    kinded = lines.select("grain", "file_id", F.transform("cells", cell_kind).alias("kinds"))
-    per_file = kinded.groupBy("grain", "file_id").agg(
-        *[F.sum(F.size(F.filter("kinds", _equals(v)))).alias(v) for v in kinds]
+    cells = lines.select("grain", "file_id", F.explode("cells").alias("cell"))
+    per_file = cells.groupBy("grain", "file_id", cell_kind(F.col("cell")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_cells")
     )
-    per_source = (
+    return (
         per_file.join(files.select("file_id", "grain", "source"), ["file_id", "grain"])
-        .groupBy("source", "grain")
-        .agg(*[F.sum(v).alias(v) for v in kinds])
-    )
-    stacked = per_source.select(
-        "source",
-        "grain",
-        F.explode(F.array(*[F.struct(F.lit(v).alias("kind"), F.col(v).alias("n_cells")) for v in kinds])).alias("k"),
-    )
-    return stacked.select("source", "grain", "k.kind", F.col("k.n_cells").cast("long").alias("n_cells")).where(
-        F.col("n_cells") > 0
+        .groupBy("source", "grain", "kind")
+        .agg(F.sum("n_cells").alias("n_cells"))
     )
 
 
