@@ -123,7 +123,24 @@ def check_files(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFr
     else:
         files = files.where(F.col("grain") == grain)
         lines = (monthly_lines if grain == MONTHLY else weekly_lines).withColumn("grain", F.lit(grain))
-    stats = line_stats(lines)
+    return judge_files(files, line_stats(lines))
+
+
+def merge_stats(stats: DataFrame) -> DataFrame:
+    """Combine partial line statistics of the same file (e.g. from several stream batches)."""
+    return stats.groupBy("grain", "file_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_cells").alias("n_cells"),
+        F.sum("n_bad_cells").alias("n_bad_cells"),
+        F.sum("n_null_brand").alias("n_null_brand"),
+        F.sum("n_null_model").alias("n_null_model"),
+        F.min("min_cells").alias("min_cells"),
+        F.max("max_cells").alias("max_cells"),
+    )
+
+
+def judge_files(files: DataFrame, stats: DataFrame) -> DataFrame:
+    """Apply the rules to manifest rows given their per-file line statistics."""
     checked = with_header_checks(files).join(stats, ["grain", "file_id"], "left")
     zero = F.lit(0).cast("long")
     n_lines = F.coalesce(F.col("n_lines"), zero)
