@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["sources", "collector_runs", "landed_files", "monthly_lines", "weekly_lines"]
@@ -17,33 +18,44 @@ def duckdb_frame(base_path: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
+def _canon_value(v) -> str:
     if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if math.isinf(v):
-            return ("inf", v > 0)
-        return ("num", round(v, 6))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return _norm(v.tolist())
-    if isinstance(v, bool):
-        return ("bool", v)
-    if isinstance(v, int):
-        return ("num", float(v))
+        return "null"
+    if isinstance(v, (bool, np.bool_)):
+        return f"b:{bool(v)}"
+    if isinstance(v, (int, np.integer)):
+        return f"n:{float(v):.6f}"
+    if isinstance(v, (float, np.floating)):
+        if np.isnan(v):
+            return "null"
+        if np.isinf(v):
+            return "inf" if v > 0 else "-inf"
+        return f"n:{float(v) + 0.0:.6f}"
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "[" + ",".join(_canon_value(x) for x in v) + "]"
     if hasattr(v, "isoformat"):
-        return ("ts", pd.Timestamp(v).tz_localize(None).isoformat())
-    return ("s", str(v))
+        return "t:" + pd.Timestamp(v).isoformat()
+    return "s:" + str(v)
+
 
+def _canon_column(s: pd.Series) -> list[str]:
+    if pd.api.types.is_bool_dtype(s):
+        return ["b:" + str(bool(x)) if not pd.isna(x) else "null" for x in s]
+    if pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s):
+        f = s.astype("float64")
+        out = np.where(np.isinf(f), np.where(f > 0, "inf", "-inf"), "")
+        vals = np.char.add("n:", np.char.mod("%.6f", np.round(np.nan_to_num(f.to_numpy(), nan=0.0, posinf=0, neginf=0), 6) + 0.0))
+        res = np.where(out != "", out, vals)
+        res = np.where(f.isna().to_numpy(), "null", res)
+        return res.tolist()
+    if pd.api.types.is_datetime64_any_dtype(s):
+        return ["null" if pd.isna(x) else "t:" + pd.Timestamp(x).isoformat() for x in s]
+    return [_canon_value(x) for x in s]
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+
+def rows(df: pd.DataFrame, cols: list[str]) -> Counter:
+    columns = [_canon_column(df[c]) for c in cols]
+    return Counter(zip(*columns)) if columns else Counter()
 
 
 def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 2) -> str | None:
@@ -51,13 +63,9 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 2) -> str
     cols = list(spark_pdf.columns)
     if sorted(cols) != sorted(duck_pdf.columns):
         return f"columns differ: {cols} vs {list(duck_pdf.columns)}"
-    a = _rows(spark_pdf, cols)
-    b = _rows(duck_pdf, cols)
+    a, b = rows(spark_pdf, cols), rows(duck_pdf, cols)
     if a == b:
         return None
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only sql: {only_b}"
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return f"rows {sum(a.values())} vs {sum(b.values())}; only spark: {only_a}; only sql: {only_b}"
