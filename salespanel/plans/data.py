@@ -23,11 +23,16 @@ class SalesData:
     """Checks, current files and long facts of one landing area."""
 
     def __init__(self, spark: SparkSession, base_path: str | None = None, tables: Tables | None = None,
-                 checked: DataFrame | None = None):
+                 checked: DataFrame | None = None, monthly_facts: DataFrame | None = None,
+                 weekly_facts: DataFrame | None = None):
+        """Any of ``checked``, ``monthly_facts`` and ``weekly_facts`` may be given
+        already built (for example read back from maintained tables); the rest
+        are derived from the tables."""
         self.spark = spark
         self.tables = tables or Tables(spark, base_path)
-        if checked is not None:
-            self.__dict__["checked"] = checked
+        for name, value in [("checked", checked), ("monthly_facts", monthly_facts), ("weekly_facts", weekly_facts)]:
+            if value is not None:
+                self.__dict__[name] = value
 
     @cached_property
     def checked(self) -> DataFrame:

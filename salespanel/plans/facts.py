@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salespanel.plans.data import SalesData
 
 
-def monthly_facts(spark: SparkSession, base_path: str) -> DataFrame:
+def monthly_facts(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """One row per line and month of each monthly source's current valid file.
 
     Columns: source, file_id, period, brand, model, sales. Blank cells and
     missing-value tokens give 0.0; ids are copied exactly (no trimming).
     """
-    return SalesData(spark, base_path).monthly_facts
+    return (data or SalesData(spark, base_path)).monthly_facts
 
 
-def weekly_facts(spark: SparkSession, base_path: str) -> DataFrame:
+def weekly_facts(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """One row per line and week of each weekly source's current valid file, with price and ISO week."""
-    return SalesData(spark, base_path).weekly_facts
+    return (data or SalesData(spark, base_path)).weekly_facts

@@ -58,39 +58,39 @@ def brand_positions(facts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def brand_monthly_totals(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_monthly_totals(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Monthly sales per source and brand, models rolled up (null brands left out)."""
-    return SalesData(spark, base_path).brand_totals.select("source", "brand", "period", "sales")
+    return (data or SalesData(spark, base_path)).brand_totals.select("source", "brand", "period", "sales")
 
 
-def brand_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Monthly sales per brand with the value twelve periods earlier and the growth in percent."""
-    return brand_yoy_of(SalesData(spark, base_path).brand_totals)
+    return brand_yoy_of((data or SalesData(spark, base_path)).brand_totals)
 
 
-def brand_yoy_zero_as_null(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_yoy_zero_as_null(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """As brand_yoy, but a zero prior year gives a null growth instead of an infinity."""
-    return brand_yoy_of(SalesData(spark, base_path).brand_totals, on_zero="null")
+    return brand_yoy_of((data or SalesData(spark, base_path)).brand_totals, on_zero="null")
 
 
-def brand_yoy_calendar(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_yoy_calendar(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Brand growth against the same calendar month a year earlier; right also for gapped files."""
-    return brand_yoy_of(SalesData(spark, base_path).brand_totals, align="calendar")
+    return brand_yoy_of((data or SalesData(spark, base_path)).brand_totals, align="calendar")
 
 
-def market_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def market_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Total sales of all brands per source and month with growth over twelve periods earlier."""
-    return market_yoy_of(SalesData(spark, base_path).brand_totals)
+    return market_yoy_of((data or SalesData(spark, base_path)).brand_totals)
 
 
-def market_yoy_calendar(spark: SparkSession, base_path: str) -> DataFrame:
+def market_yoy_calendar(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Market growth against the same calendar month a year earlier."""
-    return market_yoy_of(SalesData(spark, base_path).brand_totals, align="calendar")
+    return market_yoy_of((data or SalesData(spark, base_path)).brand_totals, align="calendar")
 
 
-def formatted_brand_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def formatted_brand_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Display strings of brand_yoy: '1,234' units and '6.2%' growth ('' when missing)."""
-    yoy = brand_yoy_of(SalesData(spark, base_path).brand_totals)
+    yoy = brand_yoy_of((data or SalesData(spark, base_path)).brand_totals)
     return yoy.select(
         "source",
         "brand",
@@ -100,19 +100,19 @@ def formatted_brand_yoy(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-def brand_market_share(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_market_share(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Each brand's share of its source's monthly market, in percent with one decimal."""
-    totals = SalesData(spark, base_path).brand_totals
+    totals = (data or SalesData(spark, base_path)).brand_totals
     return shares.with_share(totals, ["source", "period"]).select("source", "brand", "period", "sales", "share_pct")
 
 
-def brand_stack_with_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_stack_with_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Each brand's band [stack_lo, stack_hi] in the monthly total, beside the market growth.
 
     Brands stack in code-point order. The market series has one row per
     source and month, so its join is small on both sides.
     """
-    totals = SalesData(spark, base_path).brand_totals
+    totals = (data or SalesData(spark, base_path)).brand_totals
     below = Window.partitionBy("source", "period").orderBy("brand").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -125,31 +125,31 @@ def brand_stack_with_yoy(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-def brand_monthly_table(spark: SparkSession, base_path: str) -> DataFrame:
+def brand_monthly_table(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Brand x month cross-tab per source in long form: rounded cells plus a total row."""
-    totals = SalesData(spark, base_path).brand_totals
+    totals = (data or SalesData(spark, base_path)).brand_totals
     return crosstab.long_table(totals, ["source"], "brand").select(
         "source", "brand", "is_total", "period", "sales"
     )
 
 
-def model_monthly_table(spark: SparkSession, base_path: str) -> DataFrame:
+def model_monthly_table(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Model x month cross-tab of every brand in long form: rounded cells plus a total row per brand."""
-    facts = named_model_rows(SalesData(spark, base_path).monthly_facts)
+    facts = named_model_rows((data or SalesData(spark, base_path)).monthly_facts)
     return crosstab.long_table(facts, ["source", "brand"], "model").select(
         "source", "brand", "model", "is_total", "period", "sales"
     )
 
 
 def model_month_matrix(spark: SparkSession, base_path: str, brand: str | None = None, source: str | None = None,
-                       formatted: bool = False) -> DataFrame:
+                       formatted: bool = False, data: SalesData | None = None) -> DataFrame:
     """The model x month grid of one brand in one source: one column per month, total row last.
 
     Defaults pick the first monthly source and its first brand in code-point
     order, the selection a reader starts from. The month list comes from the
     source's current file header, so no discovery job runs.
     """
-    data = SalesData(spark, base_path)
+    data = (data or SalesData(spark, base_path))
     facts = named_model_rows(data.monthly_facts)
     current = data.current_monthly
     if source is None:
@@ -164,37 +164,37 @@ def model_month_matrix(spark: SparkSession, base_path: str, brand: str | None =
     return wide.orderBy("is_total", "model")
 
 
-def model_monthly_trend(spark: SparkSession, base_path: str, brand: str | None = None) -> DataFrame:
+def model_monthly_trend(spark: SparkSession, base_path: str, brand: str | None = None, data: SalesData | None = None) -> DataFrame:
     """One brand's monthly points per model in every source, not aggregated.
 
     The brand is matched exactly; by default it is the first brand in
     code-point order over all monthly facts, the selection a reader starts from.
     """
-    facts = SalesData(spark, base_path).monthly_facts
+    facts = (data or SalesData(spark, base_path)).monthly_facts
     if brand is None:
         brand = facts.agg(F.min("brand")).first()[0]
     return facts.where(F.col("brand") == F.lit(brand)).select("source", "period", "model", "sales")
 
 
-def model_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def model_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Monthly sales per model with the value twelve periods earlier and the growth in percent."""
-    totals = model_totals_of(SalesData(spark, base_path).monthly_facts)
+    totals = model_totals_of((data or SalesData(spark, base_path)).monthly_facts)
     return growth.with_yoy(totals, ["source", "brand", "model"]).select(
         "source", "brand", "model", "period", "sales", "prior_sales", "yoy_pct"
     )
 
 
-def model_share_by_month(spark: SparkSession, base_path: str) -> DataFrame:
+def model_share_by_month(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Each model's share of its brand in every month."""
-    totals = model_totals_of(SalesData(spark, base_path).monthly_facts)
+    totals = model_totals_of((data or SalesData(spark, base_path)).monthly_facts)
     return shares.with_share(totals, ["source", "brand", "period"]).select(
         "source", "brand", "model", "period", "sales", "share_pct"
     )
 
 
-def models_per_brand(spark: SparkSession, base_path: str) -> DataFrame:
+def models_per_brand(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Per source and brand: distinct models listed and models selling in the source's latest month."""
-    facts = SalesData(spark, base_path).monthly_facts.where(F.col("brand").isNotNull())
+    facts = (data or SalesData(spark, base_path)).monthly_facts.where(F.col("brand").isNotNull())
     per_model = facts.groupBy("source", "brand", "model", "period").agg(F.sum("sales").alias("sales"))
     latest = Window.partitionBy("source")
     flagged = per_model.withColumn("latest", F.max("period").over(latest))
@@ -206,28 +206,29 @@ def models_per_brand(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-def distinct_brands(spark: SparkSession, base_path: str) -> DataFrame:
+def distinct_brands(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """The brand list per source in code-point order, as offered for selection."""
-    data = SalesData(spark, base_path)
+    data = (data or SalesData(spark, base_path))
     facts = data.monthly_facts.select("source", "brand").unionByName(data.weekly_facts.select("source", "brand"))
     return brand_positions(facts).select("source", "brand", "position")
 
 
-def default_compare_brands(spark: SparkSession, base_path: str) -> DataFrame:
+def default_compare_brands(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """The first two brands of each monthly source: the default comparison selection."""
-    facts = SalesData(spark, base_path).monthly_facts
+    facts = (data or SalesData(spark, base_path)).monthly_facts
     return brand_positions(facts).where(F.col("position") <= 2).select("source", "brand", "position")
 
 
 def brand_compare_table(spark: SparkSession, base_path: str, brands: list[str] | None = None,
-                        source: str | None = None, formatted: bool = False) -> DataFrame:
+                        source: str | None = None, formatted: bool = False,
+                        data: SalesData | None = None) -> DataFrame:
     """Sales and growth of two or more brands side by side, newest month first.
 
     One column pair ``<brand>_sales``, ``<brand>_yoy_pct`` per brand, in the
     order given. By default: the first monthly source and its first two brands
     in code-point order. Fewer than two distinct brands raise ``ValueError``.
     """
-    data = SalesData(spark, base_path)
+    data = (data or SalesData(spark, base_path))
     totals = data.brand_totals
     if source is None:
         source = data.current_monthly.agg(F.min("source")).first()[0]
@@ -255,9 +256,9 @@ def brand_compare_table(spark: SparkSession, base_path: str, brands: list[str] |
     return wide.select(*cols).orderBy(F.desc("period"))
 
 
-def source_brand_spread(spark: SparkSession, base_path: str) -> DataFrame:
+def source_brand_spread(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """How far monthly sources disagree on the same brand and month (never merged, only compared)."""
-    totals = SalesData(spark, base_path).brand_totals
+    totals = (data or SalesData(spark, base_path)).brand_totals
     agg = totals.groupBy("brand", "period").agg(
         F.count_distinct("source").alias("n_sources"),
         F.min("sales").alias("min_sales"),
@@ -272,13 +273,13 @@ def source_brand_spread(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-def brand_totals_as_of(spark: SparkSession, base_path: str, as_of=None) -> DataFrame:
+def brand_totals_as_of(spark: SparkSession, base_path: str, as_of=None, data: SalesData | None = None) -> DataFrame:
     """Brand monthly totals per source from the snapshot that was current at ``as_of``.
 
     By default ``as_of`` is the latest landing time, where the result equals
     the current brand totals.
     """
-    data = SalesData(spark, base_path)
+    data = (data or SalesData(spark, base_path))
     if as_of is None:
         as_of = data.tables.landed_files.agg(F.max("landed_at")).first()[0]
     files = selection.files_as_of(data.checked_for("monthly"), as_of, "monthly")
