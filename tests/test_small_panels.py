@@ -226,3 +226,18 @@ def test_resent_and_late_files(spark, tmp_path):
     assert hist_ids == {10, 12, 13}
     revisions = rows_of(history.snapshot_revisions(spark, folder), "file_id", "prev_file_id", "brand", "prev_sales", "sales")
     assert revisions == [(12, 10, "乙", 2.0, 3.0), (13, 12, "乙", 3.0, 4.0)]
+
+
+def test_totals_as_of_an_earlier_moment(spark, tmp_path):
+    base = dt.datetime(2024, 3, 1)
+    old = "汽车品牌,车型,售价,202401\n甲,A,p,1\n"
+    new = "汽车品牌,车型,售价,202401\n甲,A,p,9\n"
+    folder = write_landing(spark, str(tmp_path), [
+        {"file_id": 1, "source": "m_src", "grain": "monthly", "csv": old, "collected_at": base},
+        {"file_id": 2, "source": "m_src", "grain": "monthly", "csv": new, "collected_at": base + dt.timedelta(days=30)},
+    ])
+    before = monthly.brand_totals_as_of(spark, folder, as_of=base + dt.timedelta(days=10)).collect()
+    assert [(r.file_id, r.sales) for r in before] == [(1, 1.0)]
+    latest = monthly.brand_totals_as_of(spark, folder).collect()
+    assert [(r.file_id, r.sales) for r in latest] == [(2, 9.0)]
+    assert monthly.brand_totals_as_of(spark, folder, as_of=base - dt.timedelta(days=1)).count() == 0
