@@ -90,10 +90,19 @@ LINE_PATTERN = "^" + _CELL + "(?:" + _SEP + _CELL + r")*+\z"
 
 
 def all_cells_valid(cells: Column) -> Column:
-    """True when every cell of the array passes the cell rule: one regex per line."""
-    joined_ok = F.array_join(cells, _SEP).rlike(LINE_PATTERN)
-    no_separator_inside = ~F.exists(cells, lambda c: F.coalesce(c.contains(_SEP), F.lit(False)))
-    return F.coalesce(joined_ok & no_separator_inside, F.lit(False))
+    """True when every cell of the array passes the cell rule: one regex per line.
+
+    Null cells join as empty pieces (blank, so valid). A cell holding the
+    separator itself would split into pieces, so the line counts as settled
+    only when the joined text has exactly one separator fewer than cells.
+    Everything here is code-generated; no per-cell lambda runs.
+    """
+    joined = F.array_join(cells, _SEP, "")
+    n_separators = F.length(joined) - F.length(F.replace(joined, F.lit(_SEP), F.lit("")))
+    return F.coalesce(
+        (F.size(cells) == 0) | (joined.rlike(LINE_PATTERN) & (n_separators == F.size(cells) - 1)),
+        F.lit(False),
+    )
 
 
 def count_bad_cells(cells: Column) -> Column:
