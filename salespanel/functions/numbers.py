@@ -99,5 +99,15 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock timestamp, ignoring any time zone.
+
+    Computed as a difference of two zone-less timestamps, so it is monotonic
+    in the stored value even across daylight-saving changes of the session zone.
+    """
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", origin, ts.cast("timestamp_ntz"))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3.6e9)
