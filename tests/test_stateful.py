@@ -91,3 +91,8 @@ def test_run_health_with_repeats(spark, odd, arriving, scratch_dir):
     got = spark.read.parquet(out)
     expected = runs.run_health_stream(Tables(spark, odd).collector_runs)
     assert diff(got.toPandas(), expected.toPandas()) is None
+
+
+def test_materialized_facts_equal_facts(spark, odd, scratch_dir):
+    got = facts.materialize_facts(spark, odd, path=os.path.join(scratch_dir, "mf"))
+    assert diff(got.toPandas(), facts.monthly_facts(spark, odd).toPandas()) is None
