@@ -99,11 +99,11 @@ class LandingState:
         return validation.judge_files(manifest, stats)
 
     def refresh(self) -> None:
-        checked = self.checked()
-        # One row per landed file: small next to the lines. Kept as a local
-        # relation so each use below does not re-derive it.
-        report_rows = checked.collect()
-        checked = self.spark.createDataFrame(report_rows, checked.schema)
+        # The verdict of every file seen so far is written once as a table and
+        # read back, so the report and each grain's current files reuse it
+        # without re-deriving it or passing it through the driver.
+        self.checked().write.mode("overwrite").parquet(self._dir("checked"))
+        checked = self.spark.read.parquet(self._dir("checked"))
         validation.ingest_report(checked).write.mode("overwrite").parquet(self._dir("report"))
         for grain in self.grains:
             self._refresh_grain(checked, grain)
