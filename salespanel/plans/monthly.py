@@ -164,7 +164,8 @@ def model_month_matrix(spark: SparkSession, base_path: str, brand: str | None =
     return wide.orderBy("is_total", "model")
 
 
-def model_monthly_trend(spark: SparkSession, base_path: str, brand: str | None = None, data: SalesData | None = None) -> DataFrame:
+def model_monthly_trend(spark: SparkSession, base_path: str, brand: str | None = None,
+                        data: SalesData | None = None) -> DataFrame:
     """One brand's monthly points per model in every source, not aggregated.
 
     The brand is matched exactly; by default it is the first brand in

@@ -102,7 +102,8 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
         *history.HISTORY_COLUMNS
     )
     facts.write.mode("overwrite").parquet(f"{path}/batch={batch}")
-    new_ids.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{log_path}/batch={batch}")
+    logged = new_ids.withColumn("batch", F.lit(batch).cast("long"))
+    logged.write.mode("overwrite").parquet(f"{log_path}/batch={batch}")
     return path
 
 

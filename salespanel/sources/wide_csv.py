@@ -118,7 +118,9 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
         period_cells = [F.col(f"c{i}") for i in range(len(ids), n_cols)]
         n_periods = len(periods)
         beyond = F.coalesce(
-            F.greatest(*[F.when(F.col(f"c{len(header) + k}").isNotNull(), F.lit(k + 1)) for k in range(EXTRA_COLUMNS)]),
+            F.greatest(
+                *[F.when(F.col(f"c{len(header) + k}").isNotNull(), F.lit(k + 1)) for k in range(EXTRA_COLUMNS)]
+            ),
             F.lit(0),
         )
         cells = F.slice(F.array(*period_cells), 1, F.lit(n_periods) + beyond)

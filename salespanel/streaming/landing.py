@@ -111,7 +111,8 @@ class LandingState:
     def _refresh_grain(self, checked: DataFrame, grain: str) -> None:
         current = selection.current_files(checked, grain).select("source", "file_id", "n_lines", "periods")
         rows = current.collect()  # at most one per source
-        old = {(r["source"], r["file_id"], r["n_lines"]) for r in self._read(f"current_{grain}", POINTER_SCHEMA).collect()}
+        stored = self._read(f"current_{grain}", POINTER_SCHEMA).collect()  # at most one per source
+        old = {(r["source"], r["file_id"], r["n_lines"]) for r in stored}
         changed = [r for r in rows if (r["source"], r["file_id"], r["n_lines"]) not in old]
         if changed:
             files = self.spark.createDataFrame(changed, current.schema)
@@ -183,7 +184,8 @@ def landing_stream(spark: SparkSession, base_path: str, grains: tuple[str, ...],
     """Manifest rows and the lines of ``grains`` as one tagged stream (``kind`` column)."""
     stream = stream_table(spark, base_path, "landed_files", max_files_per_trigger).withColumn("kind", F.lit("file"))
     for grain in grains:
-        lines = stream_table(spark, base_path, f"{grain}_lines", max_files_per_trigger).withColumn("kind", F.lit(grain))
+        lines = stream_table(spark, base_path, f"{grain}_lines", max_files_per_trigger)
+        lines = lines.withColumn("kind", F.lit(grain))
         stream = stream.unionByName(lines, allowMissingColumns=True)
     return stream
 

@@ -15,7 +15,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, base_path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_path: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A collection table read as a stream of new Parquet files, with its fixed schema.
 
     A table stored as a folder streams the files landing in it. A table stored
