@@ -84,3 +84,21 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert diff(base, again) is None
+
+
+def test_neighbours_across_ranges_match_a_window(spark, odd):
+    from pyspark.sql import Window
+
+    from salespanel.operators.snapshots import with_neighbours
+    from salespanel.sources.tables import read_table
+    from tests.compare import diff
+
+    files = read_table(spark, odd, "landed_files").select("file_id", "source", "collected_at", "landed_at")
+    w = Window.partitionBy("source").orderBy("collected_at", "landed_at", "file_id")
+    expected = (
+        files.withColumn("prev_file_id", F.lag("file_id").over(w))
+        .withColumn("next_file_id", F.lead("file_id").over(w))
+        .withColumn("next_collected_at", F.lead("collected_at").over(w))
+    )
+    for n in (1, 5, 17):
+        assert diff(with_neighbours(files, n_ranges=n).toPandas(), expected.toPandas()) is None
