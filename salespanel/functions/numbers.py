@@ -99,6 +99,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 
 
+def wall_clock(value) -> Column:
+    """A wall-clock time (datetime or ISO text) as a zone-less timestamp literal.
+
+    Going through text keeps it independent of both the Python process's and
+    the session's time zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a wall-clock timestamp, ignoring any time zone.
 

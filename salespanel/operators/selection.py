@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salespanel.functions.numbers import wall_clock
+
 # Ids pinned into a scan filter are collected to the driver; above this many we
 # keep a join instead of a literal list.
 MAX_PINNED_FILES = 10_000
@@ -46,7 +48,7 @@ def files_as_of(checked: DataFrame, as_of, grain: str | None = None) -> DataFram
     Only files that had landed by then count; among them the usual recency
     order applies.
     """
-    landed = checked.where(F.col("ok") & (F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    landed = checked.where(F.col("ok") & (F.col("landed_at") <= wall_clock(as_of)))
     if grain is not None:
         landed = landed.where(F.col("grain") == grain)
     return newest_per_source(landed)
