@@ -197,8 +197,9 @@ def models_per_brand(spark: SparkSession, base_path: str, data: SalesData | None
     """Per source and brand: distinct models listed and models selling in the source's latest month."""
     facts = (data or SalesData(spark, base_path)).monthly_facts.where(F.col("brand").isNotNull())
     per_model = facts.groupBy("source", "brand", "model", "period").agg(F.sum("sales").alias("sales"))
-    latest = Window.partitionBy("source")
-    flagged = per_model.withColumn("latest", F.max("period").over(latest))
+    # one row per source: its latest period
+    latest = facts.groupBy("source").agg(F.max("period").alias("latest"))
+    flagged = per_model.join(F.broadcast(latest), "source")
     return flagged.groupBy("source", "brand").agg(
         F.count_distinct("model").alias("n_models"),
         F.count_distinct(
