@@ -52,12 +52,18 @@ class WideFile:
     run_id: int | None = None
 
 
-def read_raw_header(spark: SparkSession, path: str) -> list[str]:
-    """The first row of a CSV file, split as CSV, with nothing renamed or trimmed."""
+def read_raw_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The first row of a CSV file, split as CSV, with nothing renamed or trimmed.
+
+    None when the file does not exist.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(conf).open(p)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         first = reader.readLine() or ""
@@ -84,12 +90,19 @@ def _id_role(raw: str) -> str | None:
 
 
 def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataFrame, DataFrame]:
-    """Manifest rows and lines (``landed_files`` / ``*_lines`` layout) of wide CSV files."""
+    """Manifest rows and lines (``landed_files`` / ``*_lines`` layout) of wide CSV files.
+
+    A file that is missing still gets its manifest row (with empty headers and
+    no lines), so the checks report it and the other files load as usual.
+    """
     files = list(files)
     manifest_rows = []
     layouts: dict[tuple[str, ...], list[WideFile]] = {}
     for f in files:
         header = read_raw_header(spark, f.path)
+        if header is None:
+            manifest_rows.append((f.file_id, f.run_id, f.source, f.grain, f.path, [], [], f.collected_at, f.landed_at))
+            continue
         ids, periods = split_header(header)
         manifest_rows.append(
             (f.file_id, f.run_id, f.source, f.grain, f.path, ids, periods, f.collected_at, f.landed_at)
