@@ -174,7 +174,7 @@ def test_validation_rules_and_current_file(spark, tmp_path):
         {"file_id": 3, "source": "m_src", "grain": "monthly", "csv": ok, "collected_at": base - dt.timedelta(days=1),
          "period_header": ["202401", "202413"]},
         {"file_id": 4, "source": "m_src", "grain": "monthly", "csv": ok, "collected_at": base,
-         "id_header": ["﻿汽车品牌", "车型"]},
+         "id_header": ["\ufeff汽车品牌", "车型"]},
         {"file_id": 5, "source": "m_src", "grain": "monthly", "csv": "汽车品牌,车型,售价,202401,202402\n甲,A,p,1,2,3\n",
          "collected_at": base},
         {"file_id": 6, "source": "m_src", "grain": "monthly", "csv": ok, "period_header": ["202401", "202401"],
@@ -184,7 +184,7 @@ def test_validation_rules_and_current_file(spark, tmp_path):
         # same collection time as file 1, landed later: it wins the tie
         {"file_id": 8, "source": "m_src", "grain": "monthly", "csv": "汽车品牌,车型,售价,202401,202402\n甲,A,p,5,6\n",
          "collected_at": base, "landed_at": base + dt.timedelta(hours=5),
-         "id_header": ["﻿售价", "车型", "汽车品牌"]},
+         "id_header": ["\ufeff售价", "车型", "汽车品牌"]},
     ]
     folder = write_landing(spark, str(tmp_path), files)
     report = {r.file_id: r.error for r in ingest.ingest_report(spark, folder).collect()}
