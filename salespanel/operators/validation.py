@@ -229,25 +229,32 @@ def bad_cells(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFram
     )
 
 
-def cell_profile(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFrame) -> DataFrame:
-    """Cells per (source, grain, kind) over every line of every landed file.
+def file_kind_counts(lines: DataFrame) -> DataFrame:
+    """Cells per (grain, file_id, kind); ``lines`` carry a ``grain`` column.
 
-    Cells are exploded inside one code-generated stage and counted per
-    (file, kind) with a partial aggregation, so the shuffle carries a handful
-    of rows per file; only then are files mapped to their source and grain.
+    Cells are exploded inside one code-generated stage and counted with a
+    partial aggregation, so the shuffle carries a handful of rows per file.
     """
-    lines = tagged_lines(monthly_lines, weekly_lines)
     cells = lines.select("grain", "file_id", F.explode("cells").alias("cell"))
-    per_file = cells.groupBy("grain", "file_id", cell_kind(F.col("cell")).alias("kind")).agg(
+    return cells.groupBy("grain", "file_id", cell_kind(F.col("cell")).alias("kind")).agg(
         F.count(F.lit(1)).alias("n_cells")
     )
+
+
+def profile_from_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Roll per-file kind counts up to each file's source and grain."""
     return (
-        per_file.join(files.select("file_id", "grain", "source"), ["file_id", "grain"])
+        counts.join(files.select("file_id", "grain", "source"), ["file_id", "grain"])
         .groupBy("source", "grain", "kind")
         .agg(F.sum("n_cells").alias("n_cells"))
     )
 
 
+def cell_profile(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFrame) -> DataFrame:
+    """Cells per (source, grain, kind) over every line of every landed file."""
+    return profile_from_counts(files, file_kind_counts(tagged_lines(monthly_lines, weekly_lines)))
+
+
 def period_gaps(checked: DataFrame) -> DataFrame:
     """Periods missing inside each valid file's range.
 

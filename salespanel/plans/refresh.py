@@ -1,12 +1,22 @@
 """The job to run after each collection launch.
 
-It checks every landed file, takes new files into the maintained monthly and
-weekly facts, appends new snapshots to the fact history and rewrites every
-report table. Checks and facts are written once and read back, so each report
-starts from a short lineage instead of re-deriving the checks.
-
-Re-running it against the same output folder is safe: the fact stores and
-the history skip files they already took, and report tables are overwritten.
+Everything a landed file contributes that depends on the file alone is
+computed once, when the file is first seen, and appended to per-file summary
+tables under ``<out>/_<summary>/batch=<n>``:
+
+* ``checked``: the file's verdict, counts and parsed periods;
+* ``bad_cells``: its cells breaking the cell rule;
+* ``kind_counts``: its cells per kind;
+* ``fingerprints``: the order-independent fingerprint of its lines;
+* ``repeated``: ids occurring on several of its lines;
+* ``brand_lines``: lines per raw brand.
+
+A refresh therefore reads only the lines of files it has not seen before.
+The batch is recorded in ``_refresh_log`` after all of its summaries are
+written, and readers only use logged batches. A refresh stopped half way
+rewrites the same batch when it is run again. New files then go into the
+maintained monthly and weekly facts and the fact history, and every report
+table is rewritten from the summaries and facts.
 """
 
 from __future__ import annotations
@@ -16,19 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from salespanel.constants import MONTHLY, WEEKLY
-from salespanel.operators import validation
+from salespanel.operators import duplicates, selection, unpivot, validation
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import collection, history, ingest, merge, monthly, weekly
 from salespanel.plans.data import SalesData
 from salespanel.session import new_state_dir, path_exists
 from salespanel.sources.tables import Tables
 
-# Report tables rewritten by every refresh, by the job that builds them.
+# Report tables rebuilt from the checks and the facts on every refresh.
 REPORTS = {
     "ingest_report": ingest.ingest_report,
     "period_header_audit": ingest.period_header_audit,
-    "bad_cell_quarantine": ingest.bad_cell_quarantine,
-    "cell_value_profile": ingest.cell_value_profile,
     "period_gaps": ingest.period_gaps,
     "source_status": ingest.source_status,
     "brand_monthly_totals": monthly.brand_monthly_totals,
@@ -53,9 +61,6 @@ REPORTS = {
     "share_slices": weekly.share_slices,
     "model_share_by_week": weekly.model_share_by_week,
     "weekly_iso_calendar": weekly.weekly_iso_calendar,
-    "duplicate_files": history.duplicate_files,
-    "repeated_model_lines": history.repeated_model_lines,
-    "brand_name_variants": history.brand_name_variants,
 }
 
 RUN_REPORTS = {
@@ -67,6 +72,8 @@ RUN_REPORTS = {
     "landing_delay_quantiles": collection.landing_delay_quantiles,
 }
 
+SUMMARIES = ["checked", "bad_cells", "kind_counts", "fingerprints", "repeated", "brand_lines"]
+
 SUMMARY_SCHEMA = StructType(
     [
         StructField("table", StringType()),
@@ -76,6 +83,66 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
+class FileSummaries:
+    """Append-only per-file summaries under one output folder."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.out_dir = out_dir
+        self.log_path = f"{out_dir}/_refresh_log"
+
+    def last_batch(self) -> int | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        last = self.spark.read.parquet(self.log_path).agg(F.max("batch")).first()[0]
+        return None if last is None else int(last)
+
+    def read(self, name: str) -> DataFrame | None:
+        last = self.last_batch()
+        path = f"{self.out_dir}/_{name}"
+        if last is None or not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).where(F.col("batch") <= last).drop("batch")
+
+    def add_new_files(self, tables: Tables) -> int:
+        """Summarise files not seen before; returns how many there were."""
+        known = self.read("checked")
+        files = tables.landed_files
+        if known is not None:
+            files = files.join(known.select("file_id"), "file_id", "left_anti")
+        small = selection.small_files(files.select("file_id"))
+        if small is not None:
+            ids = [r["file_id"] for r in small[1]]
+            if not ids:
+                return 0
+            files = files.where(F.col("file_id").isin(ids))
+            monthly_lines = tables.monthly_lines.where(F.col("file_id").isin(ids))
+            weekly_lines = tables.weekly_lines.where(F.col("file_id").isin(ids))
+        else:
+            new_ids = files.select("file_id")
+            monthly_lines = tables.monthly_lines.join(new_ids, "file_id", "left_semi")
+            weekly_lines = tables.weekly_lines.join(new_ids, "file_id", "left_semi")
+        lines = validation.tagged_lines(monthly_lines, weekly_lines)
+        batch = (self.last_batch() if self.last_batch() is not None else -1) + 1
+        parts = {
+            "checked": validation.judge_files(files, validation.line_stats(lines)),
+            "bad_cells": validation.bad_cells(files, monthly_lines, weekly_lines),
+            "kind_counts": validation.file_kind_counts(lines),
+            "fingerprints": duplicates.file_fingerprints(lines),
+            "repeated": duplicates.repeated_lines(files, monthly_lines, weekly_lines),
+            "brand_lines": lines.where(F.col("brand").isNotNull())
+            .groupBy("brand")
+            .agg(F.count(F.lit(1)).alias("n_lines")),
+        }
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self.out_dir}/_{name}/batch={batch}")
+        n_files = files.count()
+        self.spark.createDataFrame([(batch, n_files)], "batch long, n_files long").write.mode("overwrite").parquet(
+            f"{self.log_path}/batch={batch}"
+        )
+        return n_files
+
+
 def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
     """Append the facts of snapshots not yet in the history, exactly once per file.
 
@@ -96,8 +163,6 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
     if new_ids.limit(1).count() == 0:
         return path
     lines = data.tables.monthly_lines.join(new_ids, "file_id", "left_semi")
-    from salespanel.operators import unpivot
-
     facts = unpivot.unpivot_lines(lines, files, keep=["source", "collected_at", "landed_at"]).select(
         *history.HISTORY_COLUMNS
     )
@@ -108,32 +173,45 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
 
 
 def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh facts, history and every report table under ``out_dir``.
+    """Refresh summaries, facts, history and every report table under ``out_dir``.
 
     Returns one row per table written, with the load verdict (true only when
     the newest file of every enabled source passed). ``out_dir`` defaults to a
-    fresh folder under the session's checkpoint directory.
+    fresh folder under the session's checkpoint directory; pass the same
+    folder on every launch to keep the summaries, facts and history growing
+    incrementally.
     """
     out_dir = (out_dir or new_state_dir(spark, "reports")).rstrip("/")
     tables = Tables(spark, base_path)
     written = []
 
-    checked = validation.check_files(tables.landed_files, tables.monthly_lines, tables.weekly_lines)
-    checked.write.mode("overwrite").parquet(f"{out_dir}/_checked")
-    checked = spark.read.parquet(f"{out_dir}/_checked")
+    summaries = FileSummaries(spark, out_dir)
+    summaries.add_new_files(tables)
+    checked = summaries.read("checked")
 
     stores = {}
     for grain in (MONTHLY, WEEKLY):
         store = FactStore(spark, f"{out_dir}/_{grain}_store", grain)
-        store.take(tables, tables.landed_files)
+        store.take(tables, tables.landed_files, checked=checked)
         schema = merge.MONTHLY_FACTS_SCHEMA if grain == MONTHLY else merge.WEEKLY_FACTS_SCHEMA
         stores[grain] = store.facts(schema)
         written.append((f"{grain}_facts", store.facts_path))
 
     data = SalesData(spark, tables=tables, checked=checked, monthly_facts=stores[MONTHLY],
                      weekly_facts=stores[WEEKLY])
+    data.__dict__["duplicates"] = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
     written.append(("fact_history", _append_history(spark, data, out_dir)))
 
+    from_summaries = {
+        "bad_cell_quarantine": summaries.read("bad_cells"),
+        "cell_value_profile": validation.profile_from_counts(tables.landed_files, summaries.read("kind_counts")),
+        "duplicate_files": data.__dict__["duplicates"],
+        "repeated_model_lines": summaries.read("repeated"),
+        "brand_name_variants": history.variants_from_counts(summaries.read("brand_lines")),
+    }
+    for name, df in from_summaries.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        written.append((name, f"{out_dir}/{name}"))
     for name, job in REPORTS.items():
         job(spark, base_path, data=data).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written.append((name, f"{out_dir}/{name}"))

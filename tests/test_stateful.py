@@ -96,3 +96,31 @@ def test_run_health_with_repeats(spark, odd, arriving, scratch_dir):
 def test_materialized_facts_equal_facts(spark, odd, scratch_dir):
     got = facts.materialize_facts(spark, odd, path=os.path.join(scratch_dir, "mf"))
     assert diff(got.toPandas(), facts.monthly_facts(spark, odd).toPandas()) is None
+
+
+def test_refresh_over_two_launches(spark, odd, scratch_dir):
+    import shutil
+
+    import pyarrow.compute as pc
+
+    from salespanel.plans import history
+    from salespanel.plans.refresh import refresh_all_reports
+
+    first = os.path.join(scratch_dir, "first")
+    os.makedirs(first)
+    manifest = pq.read_table(os.path.join(odd, "landed_files.parquet"))
+    cut = sorted(manifest.column("file_id").to_pylist())[len(manifest) // 2]
+    for name in ["sources", "collector_runs", "monthly_lines", "weekly_lines"]:
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), os.path.join(first, f"{name}.parquet"))
+    pq.write_table(manifest.filter(pc.less_equal(manifest.column("file_id"), cut)),
+                   os.path.join(first, "landed_files.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    refresh_all_reports(spark, first, out).collect()
+    summary = refresh_all_reports(spark, odd, out).collect()
+    assert {r.table for r in summary} >= {"brand_yoy", "ingest_report", "fact_history", "duplicate_files"}
+    for name, job in [("brand_yoy", monthly.brand_yoy), ("ingest_report", ingest.ingest_report),
+                      ("cell_value_profile", ingest.cell_value_profile),
+                      ("repeated_model_lines", history.repeated_model_lines)]:
+        assert diff(spark.read.parquet(f"{out}/{name}").toPandas(), job(spark, odd).toPandas()) is None, name
+    got_history = spark.read.parquet(f"{out}/fact_history").drop("batch")
+    assert diff(got_history.toPandas(), history.fact_history(spark, odd).toPandas()) is None
