@@ -9,7 +9,9 @@ tables under ``<out>/_<summary>/batch=<n>``:
 * ``kind_counts``: its cells per kind;
 * ``fingerprints``: the order-independent fingerprint of its lines;
 * ``repeated``: ids occurring on several of its lines;
-* ``brand_lines``: lines per raw brand.
+* ``brand_lines``: lines per raw brand;
+* ``model_sketches``: a HyperLogLog sketch of the model texts per brand,
+  merged across batches for the approximate model count.
 
 A refresh therefore reads only the lines of files it has not seen before.
 The batch is recorded in ``_refresh_log`` after all of its summaries are
@@ -72,7 +74,10 @@ RUN_REPORTS = {
     "landing_delay_quantiles": collection.landing_delay_quantiles,
 }
 
-SUMMARIES = ["checked", "bad_cells", "kind_counts", "fingerprints", "repeated", "brand_lines"]
+SUMMARIES = ["checked", "bad_cells", "kind_counts", "fingerprints", "repeated", "brand_lines", "model_sketches"]
+
+# Register width of the model sketches: 2^14 registers, about 0.8% standard error.
+SKETCH_LG_K = 14
 
 SUMMARY_SCHEMA = StructType(
     [
@@ -133,6 +138,9 @@ class FileSummaries:
             "brand_lines": lines.where(F.col("brand").isNotNull())
             .groupBy("brand")
             .agg(F.count(F.lit(1)).alias("n_lines")),
+            "model_sketches": lines.where(F.col("brand").isNotNull())
+            .groupBy("brand")
+            .agg(F.hll_sketch_agg("model", SKETCH_LG_K).alias("sketch")),
         }
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.out_dir}/_{name}/batch={batch}")
@@ -208,6 +216,9 @@ def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None
         "duplicate_files": data.__dict__["duplicates"],
         "repeated_model_lines": summaries.read("repeated"),
         "brand_name_variants": history.variants_from_counts(summaries.read("brand_lines")),
+        "approx_models_per_brand": summaries.read("model_sketches")
+        .groupBy("brand")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_models")),
     }
     for name, df in from_summaries.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

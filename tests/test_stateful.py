@@ -124,3 +124,16 @@ def test_refresh_over_two_launches(spark, odd, scratch_dir):
         assert diff(spark.read.parquet(f"{out}/{name}").toPandas(), job(spark, odd).toPandas()) is None, name
     got_history = spark.read.parquet(f"{out}/fact_history").drop("batch")
     assert diff(got_history.toPandas(), history.fact_history(spark, odd).toPandas()) is None
+
+
+def test_refresh_model_sketches_within_bound(spark, odd, scratch_dir):
+    from salespanel.plans.refresh import refresh_all_reports
+
+    out = os.path.join(scratch_dir, "out")
+    refresh_all_reports(spark, odd, out).collect()
+    got = {r.brand: r.n_models for r in spark.read.parquet(f"{out}/approx_models_per_brand").collect()}
+    t = Tables(spark, odd)
+    lines = t.monthly_lines.unionByName(t.weekly_lines).where(F.col("brand").isNotNull())
+    exact = {r.brand: r.n for r in lines.groupBy("brand").agg(F.count_distinct("model").alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[b] - n) <= max(1, 0.05 * n) for b, n in exact.items())
