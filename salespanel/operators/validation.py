@@ -123,7 +123,7 @@ def check_files(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFr
     else:
         files = files.where(F.col("grain") == grain)
         lines = (monthly_lines if grain == MONTHLY else weekly_lines).withColumn("grain", F.lit(grain))
-    return judge_files(files, line_stats(lines))
+    return apply_file_rules(files, line_stats(lines))
 
 
 def merge_stats(stats: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def merge_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, stats: DataFrame) -> DataFrame:
+def apply_file_rules(files: DataFrame, stats: DataFrame) -> DataFrame:
     """Apply the rules to manifest rows given their per-file line statistics."""
     checked = with_header_checks(files).join(stats, ["grain", "file_id"], "left")
     zero = F.lit(0).cast("long")

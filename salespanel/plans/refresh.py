@@ -130,7 +130,7 @@ class FileSummaries:
         lines = validation.tagged_lines(monthly_lines, weekly_lines)
         batch = (self.last_batch() if self.last_batch() is not None else -1) + 1
         parts = {
-            "checked": validation.judge_files(files, validation.line_stats(lines)),
+            "checked": validation.apply_file_rules(files, validation.line_stats(lines)),
             "bad_cells": validation.bad_cells(files, monthly_lines, weekly_lines),
             "kind_counts": validation.file_kind_counts(lines),
             "fingerprints": duplicates.file_fingerprints(lines),

@@ -3,7 +3,7 @@
 A wide file has a header row naming the id columns (brand ``汽车品牌``, model
 ``车型``, price ``售价``; the first may carry a byte-order mark) followed by one
 column per period, and one line per (brand, model, price). This reader keeps
-the raw text so the regular file checks judge it exactly as a landed file:
+the raw text so the regular file checks treat it exactly as a landed file:
 
 * the header row is read raw, once per file, before Spark parses the body,
   so a repeated period header is seen as written (Spark's own header handling

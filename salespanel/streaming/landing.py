@@ -96,7 +96,7 @@ class LandingState:
     def checked(self) -> DataFrame:
         manifest = self._read("manifest", LANDED_FILES_SCHEMA).drop("batch")
         stats = validation.merge_stats(self._read("stats", STATS_SCHEMA).drop("batch"))
-        return validation.judge_files(manifest, stats)
+        return validation.apply_file_rules(manifest, stats)
 
     def refresh(self) -> None:
         # The verdict of every file seen so far is written once as a table and
