@@ -63,6 +63,11 @@ REPORTS = {
     "share_slices": weekly.share_slices,
     "model_share_by_week": weekly.model_share_by_week,
     "weekly_iso_calendar": weekly.weekly_iso_calendar,
+    # Pairs of consecutive snapshots change when a late snapshot lands between
+    # two others, so these are rebuilt over the whole history.
+    "snapshot_revisions": history.snapshot_revisions,
+    "catalog_changes": history.catalog_changes,
+    "revision_profile": history.revision_profile,
 }
 
 RUN_REPORTS = {
@@ -155,8 +160,9 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
     """Append the facts of snapshots not yet in the history, exactly once per file.
 
     Each refresh writes its new files under ``batch=<n>`` (overwritten if the
-    refresh is repeated after a stop) and only then records their ids in
-    ``_history_files/batch=<n>``.
+    refresh is repeated after a stop), with their brand totals in
+    ``brand_total_vintages/batch=<n>`` (a snapshot's totals depend on it
+    alone), and only then records their ids in ``_history_files/batch=<n>``.
     """
     path = f"{out_dir}/fact_history"
     log_path = f"{out_dir}/_history_files"
@@ -175,6 +181,13 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
         *history.HISTORY_COLUMNS
     )
     facts.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    vintages = (
+        spark.read.parquet(f"{path}/batch={batch}")
+        .where(F.col("brand").isNotNull())
+        .groupBy("source", "file_id", "collected_at", "brand", "period")
+        .agg(F.sum("sales").alias("sales"))
+    )
+    vintages.write.mode("overwrite").parquet(f"{out_dir}/brand_total_vintages/batch={batch}")
     logged = new_ids.withColumn("batch", F.lit(batch).cast("long"))
     logged.write.mode("overwrite").parquet(f"{log_path}/batch={batch}")
     return path
@@ -209,6 +222,7 @@ def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None
                      weekly_facts=stores[WEEKLY])
     data.__dict__["duplicates"] = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
     written.append(("fact_history", _append_history(spark, data, out_dir)))
+    written.append(("brand_total_vintages", f"{out_dir}/brand_total_vintages"))
 
     from_summaries = {
         "bad_cell_quarantine": summaries.read("bad_cells"),

@@ -124,6 +124,10 @@ def test_refresh_over_two_launches(spark, odd, scratch_dir):
         assert diff(spark.read.parquet(f"{out}/{name}").toPandas(), job(spark, odd).toPandas()) is None, name
     got_history = spark.read.parquet(f"{out}/fact_history").drop("batch")
     assert diff(got_history.toPandas(), history.fact_history(spark, odd).toPandas()) is None
+    got_vintages = spark.read.parquet(f"{out}/brand_total_vintages").drop("batch")
+    assert diff(got_vintages.toPandas(), history.brand_total_vintages(spark, odd).toPandas()) is None
+    got_revisions = spark.read.parquet(f"{out}/snapshot_revisions")
+    assert diff(got_revisions.toPandas(), history.snapshot_revisions(spark, odd).toPandas()) is None
 
 
 def test_refresh_model_sketches_within_bound(spark, odd, scratch_dir):
