@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from salespanel.constants import MONTHLY, WEEKLY
-from salespanel.operators import duplicates, selection, unpivot, validation
+from salespanel.operators import duplicates, selection, snapshots, unpivot, validation
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import collection, history, ingest, merge, monthly, weekly
 from salespanel.plans.data import SalesData
@@ -63,11 +63,6 @@ REPORTS = {
     "share_slices": weekly.share_slices,
     "model_share_by_week": weekly.model_share_by_week,
     "weekly_iso_calendar": weekly.weekly_iso_calendar,
-    # Pairs of consecutive snapshots change when a late snapshot lands between
-    # two others, so these are rebuilt over the whole history.
-    "snapshot_revisions": history.snapshot_revisions,
-    "catalog_changes": history.catalog_changes,
-    "revision_profile": history.revision_profile,
 }
 
 RUN_REPORTS = {
@@ -193,6 +188,59 @@ def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
     return path
 
 
+def _refresh_pairs(spark: SparkSession, data: SalesData, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Compared groups and line-id changes of every current pair of consecutive snapshots.
+
+    Only pairs not computed by an earlier refresh are computed now, from the
+    lines of their two snapshots. A late snapshot landing between two others
+    replaces their pair with two new ones. Results of each refresh go under
+    ``batch=<n>``, and the pairs are recorded in ``_pairs_done`` last. Readers
+    keep only pairs that are current, so a replaced pair drops out.
+    """
+    files = history.history_files(data)
+    current = files.where(F.col("prev_file_id").isNotNull()).select("file_id", "prev_file_id")
+    done_path = f"{out_dir}/_pairs_done"
+    done = spark.read.parquet(done_path) if path_exists(spark, done_path) else None
+    last = None if done is None else done.agg(F.max("batch")).first()[0]
+    new = current if done is None else current.join(done.select("file_id", "prev_file_id"),
+                                                    ["file_id", "prev_file_id"], "left_anti")
+    if new.limit(1).count() > 0:
+        batch = 0 if last is None else int(last) + 1
+        cur_flag = new.select("file_id", F.lit(True).alias("cur_wanted"))
+        prev_flag = new.select(F.col("prev_file_id").alias("file_id"), F.col("file_id").alias("next_id"),
+                               F.lit(True).alias("prev_wanted"))
+        flagged = (
+            files.join(cur_flag, "file_id", "left")
+            .join(prev_flag, "file_id", "left")
+            .withColumn("cur_wanted", F.coalesce("cur_wanted", F.lit(False)))
+            .withColumn("prev_wanted", F.coalesce("prev_wanted", F.lit(False))
+                        & F.col("next_id").eqNullSafe(F.col("next_file_id")))
+            .where(F.col("cur_wanted") | F.col("prev_wanted"))
+            .drop("next_id")
+        )
+        lines = data.tables.monthly_lines.join(
+            flagged.select("file_id", "source", "collected_at", "periods", *history.PAIR_COLUMNS,
+                           "cur_wanted", "prev_wanted"),
+            "file_id",
+        )
+        snapshots.compared_groups(lines, only_flagged=True).write.mode("overwrite").parquet(
+            f"{out_dir}/_pair_groups/batch={batch}")
+        snapshots.catalog_changes(lines, only_flagged=True).write.mode("overwrite").parquet(
+            f"{out_dir}/_pair_catalog/batch={batch}")
+        new.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(
+            f"{done_path}/batch={batch}")
+        last = batch
+
+    def stored(name: str) -> DataFrame:
+        path = f"{out_dir}/_{name}"
+        if last is None or not path_exists(spark, path):
+            return None
+        rows = spark.read.parquet(path).where(F.col("batch") <= last).drop("batch")
+        return rows.join(current, ["file_id", "prev_file_id"], "left_semi")
+
+    return stored("pair_groups"), stored("pair_catalog")
+
+
 def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Refresh summaries, facts, history and every report table under ``out_dir``.
 
@@ -234,6 +282,13 @@ def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None
         .groupBy("brand")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_models")),
     }
+    groups, catalog = _refresh_pairs(spark, data, out_dir)
+    if groups is not None:
+        from_summaries.update({
+            "snapshot_revisions": snapshots.revisions(groups),
+            "revision_profile": snapshots.revision_profile(groups),
+            "catalog_changes": catalog,
+        })
     for name, df in from_summaries.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written.append((name, f"{out_dir}/{name}"))

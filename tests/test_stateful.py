@@ -126,8 +126,9 @@ def test_refresh_over_two_launches(spark, odd, scratch_dir):
     assert diff(got_history.toPandas(), history.fact_history(spark, odd).toPandas()) is None
     got_vintages = spark.read.parquet(f"{out}/brand_total_vintages").drop("batch")
     assert diff(got_vintages.toPandas(), history.brand_total_vintages(spark, odd).toPandas()) is None
-    got_revisions = spark.read.parquet(f"{out}/snapshot_revisions")
-    assert diff(got_revisions.toPandas(), history.snapshot_revisions(spark, odd).toPandas()) is None
+    for name, job in [("snapshot_revisions", history.snapshot_revisions), ("catalog_changes", history.catalog_changes),
+                      ("revision_profile", history.revision_profile)]:
+        assert diff(spark.read.parquet(f"{out}/{name}").toPandas(), job(spark, odd).toPandas()) is None, name
 
 
 def test_refresh_model_sketches_within_bound(spark, odd, scratch_dir):
@@ -141,3 +142,27 @@ def test_refresh_model_sketches_within_bound(spark, odd, scratch_dir):
     exact = {r.brand: r.n for r in lines.groupBy("brand").agg(F.count_distinct("model").alias("n")).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[b] - n) <= max(1, 0.05 * n) for b, n in exact.items())
+
+
+def test_refresh_replaces_a_pair_split_by_a_late_snapshot(spark, scratch_dir):
+    import datetime as dt
+
+    from salespanel.plans.refresh import refresh_all_reports
+    from tests.landing import write_landing
+
+    t0 = dt.datetime(2024, 3, 1)
+    a = {"file_id": 1, "source": "m_src", "grain": "monthly", "collected_at": t0,
+         "csv": "汽车品牌,车型,售价,202401\n甲,A,p,1\n"}
+    b = {"file_id": 3, "source": "m_src", "grain": "monthly", "collected_at": t0 + dt.timedelta(days=1),
+         "landed_at": t0 + dt.timedelta(days=9), "csv": "汽车品牌,车型,售价,202401\n甲,A,p,2\n"}
+    c = {"file_id": 2, "source": "m_src", "grain": "monthly", "collected_at": t0 + dt.timedelta(days=2),
+         "csv": "汽车品牌,车型,售价,202401\n甲,A,p,4\n"}
+    first = write_landing(spark, os.path.join(scratch_dir, "first"), [a, c])
+    second = write_landing(spark, os.path.join(scratch_dir, "second"), [a, b, c])
+    out = os.path.join(scratch_dir, "out")
+    refresh_all_reports(spark, first, out).collect()
+    before = {(r.file_id, r.prev_file_id, r.sales) for r in spark.read.parquet(f"{out}/snapshot_revisions").collect()}
+    assert before == {(2, 1, 4.0)}
+    refresh_all_reports(spark, second, out).collect()
+    after = {(r.file_id, r.prev_file_id, r.sales) for r in spark.read.parquet(f"{out}/snapshot_revisions").collect()}
+    assert after == {(3, 1, 2.0), (2, 3, 4.0)}
