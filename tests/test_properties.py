@@ -102,3 +102,20 @@ def test_neighbours_across_ranges_match_a_window(spark, odd):
     )
     for n in (1, 5, 17):
         assert diff(with_neighbours(files, n_ranges=n).toPandas(), expected.toPandas()) is None
+
+
+def test_late_flags_across_ranges_match_brute_force(spark, odd):
+    from salespanel.plans.collection import overtaken_flags
+    from salespanel.sources.tables import read_table
+
+    files = read_table(spark, odd, "landed_files").select("file_id", "source", "collected_at", "landed_at")
+    rows = files.collect()
+    expected = {
+        f.file_id: any(g.source == f.source and g.collected_at > f.collected_at and g.landed_at < f.landed_at
+                       for g in rows)
+        for f in rows
+    }
+    for n in (1, 6):
+        got = overtaken_flags(files, n_ranges=n).collect()
+        flags = {r.file_id: r.min_later_landed is not None and r.min_later_landed < r.landed_at for r in got}
+        assert flags == expected
