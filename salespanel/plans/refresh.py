@@ -74,7 +74,6 @@ RUN_REPORTS = {
     "landing_delay_quantiles": collection.landing_delay_quantiles,
 }
 
-SUMMARIES = ["checked", "bad_cells", "kind_counts", "fingerprints", "repeated", "brand_lines", "model_sketches"]
 
 # Register width of the model sketches: 2^14 registers, about 0.8% standard error.
 SKETCH_LG_K = 14
