@@ -24,7 +24,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -120,15 +120,30 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Phrases to be compared, and as rows without a context the spans that this task settles itself.
+
+        Of equal phrases in one task only the first travels on, so a passage
+        that stands in very many documents does not gather in one place.
+        """
+        seen: dict[bytes, tuple[int, int] | None] = {}
         for batch in batches:
-            rows = []
+            rows: list[tuple] = []
             for doc_id, data, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data, wanted = data.as_py(), set(wanted.as_py())
                 for trigger, first, last in _phrases(data, length):
                     if trigger in wanted:
                         context = data[trigger : trigger + half]
                         before, after = data[first:trigger], data[trigger + half : last + length]
-                        rows.append((xxhash.xxh128_digest(context), doc_id, trigger, trigger - last, before, after))
+                        phrase = xxhash.xxh128_digest(data[first : last + length]) + (trigger - first).to_bytes(4, "little")
+                        if phrase not in seen:
+                            seen[phrase] = doc_id, first
+                            rows.append((xxhash.xxh128_digest(context), doc_id, trigger, trigger - last, before, after))
+                            continue
+                        size = last - first + length
+                        if seen[phrase]:
+                            rows.append((None, *seen[phrase], size, None, None))
+                            seen[phrase] = None
+                        rows.append((None, doc_id, first, size, None, None))
             columns = list(zip(*rows)) or [[]] * 6
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], phrase_columns)
@@ -136,7 +151,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         out: list[tuple[int, int, int]] = []
-        for _, group in groupby(rows, itemgetter(0)):
+        for context, group in groupby(rows, itemgetter(0)):
+            if context is None:
+                for spans in iter(lambda: [(r[1], r[2], r[2] + r[3]) for r in islice(group, 50_000)], []):
+                    yield _span_rows(spans)
+                continue
             dictionary: dict[tuple[bytes, bytes, int, int], list[tuple[int, int]]] = defaultdict(list)
             for _, doc_id, trigger, low, before, after in group:
                 dictionary[before, after, low, len(before)].append((doc_id, trigger))
@@ -153,7 +172,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     phrase_columns = ["context", "doc_id", "trigger", "low", "before", "after"]
     parsed = texts.mapInArrow(parse, "context long, doc_id long, trigger long")
-    shared = parsed.groupBy(F.col("context").alias("shared")).count().where("count > 1").select("shared")
+    # saved, so that a context with a large share of all phrases is a skewed join that Spark can split
+    shared = saved(parsed.groupBy(F.col("context").alias("shared")).count().where("count > 1").select("shared"))
     wanted = (
         parsed.join(shared, F.col("context") == F.col("shared"), "left_semi")
         .groupBy(F.col("doc_id").alias("wanted_in"))
@@ -165,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         .mapInArrow(cut, "context binary, doc_id long, trigger long, low int, before binary, after binary")
     )
     return (
-        phrases.repartition("context")
+        phrases.repartition(F.coalesce("context", F.encode(F.col("doc_id").cast("string"), "UTF-8")))
         .sortWithinPartitions("context")
         .mapInArrow(compare, "doc_id long, start long, end long")
         .groupBy("doc_id")
