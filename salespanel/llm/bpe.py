@@ -81,7 +81,7 @@ class _Words(dict):
         self.bpe = bpe
 
     def __missing__(self, word: str) -> str:
-        if len(self) >= KEPT_STRETCHES // 2:
+        if len(self) >= KEPT_STRETCHES:
             self.clear()
         special = self.bpe.special.get(word)
         ids = self.bpe.merge(word) if special is None else [special]

@@ -35,7 +35,9 @@ SCALE = np.uint64(SCALE_BITS)
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur and their shares of 2**SCALE_BITS, each at least one."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids, minlength=1)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE_BITS
     if len(symbols) > total:
         raise ValueError("more different ids than the frequency scale can hold")
@@ -50,7 +52,9 @@ def encode_blocks(ids: np.ndarray, symbols: np.ndarray, shares: np.ndarray) -> l
     n_blocks = -(-len(ids) // BLOCK_TOKENS)
     padded = np.full(n_blocks * BLOCK_TOKENS, symbols[np.argmax(shares)] if len(symbols) else 0, np.uint32)
     padded[: len(ids)] = ids
-    rank = np.searchsorted(symbols, padded).reshape(n_blocks, STEPS, LANES)
+    rank_of = np.zeros(int(symbols.max(initial=0)) + 1, np.int32)
+    rank_of[symbols] = np.arange(len(symbols))
+    rank = rank_of[padded].reshape(n_blocks, STEPS, LANES)
     share = shares.astype(np.uint64)
     start = np.cumsum(share) - share
     state = np.full((n_blocks, LANES), LOW_STATE)
@@ -61,8 +65,8 @@ def encode_blocks(ids: np.ndarray, symbols: np.ndarray, shares: np.ndarray) -> l
         full[:, step] = over = state >= f << np.uint64(63 - SCALE_BITS)
         words[:, step] = state
         state = np.where(over, state >> WORD, state)
-        whole, rest = np.divmod(state, f)
-        state = (whole << SCALE) + rest + start[rank[:, step]]
+        whole = state // f
+        state = (whole << SCALE) + (state - whole * f) + start[rank[:, step]]
     return [
         {
             "start": b * BLOCK_TOKENS,

@@ -14,7 +14,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: stretches held in memory by one process; frequent ones come early, so later ones are not kept
-KEPT_STRETCHES = 1 << 20
+KEPT_STRETCHES = 500_000
 #: marks that end words; none of them ends a contraction or a special token
 SENTENCE_MARKS = ".,;:!?#*\")]}-"
 
