@@ -10,10 +10,9 @@ the raw text so the regular file checks treat it exactly as a landed file:
   would rename ``2024/1/1`` to ``2024/1/10`` and ``2024/1/11``);
 * files are read in groups of identical raw header, never one read across
   different layouts (which would file values under the wrong periods);
-* a few columns past the header are read too, so a line with cells beyond
-  the header keeps them and is rejected as ragged by the checks. (Spark's CSV
-  reader gives null for both an empty and a missing field, so a line that is
-  merely short reads as ending in empty cells.)
+* a line with fewer or more fields than the header is also read raw. Its
+  fields are counted there, and its ``cells`` get that many entries (those
+  beyond the header null), so the checks reject it as ragged.
 
 The output feeds :class:`salespanel.sources.tables.Tables` through its
 overrides, so every report runs unchanged on CSV landings.
@@ -27,17 +26,14 @@ import io
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salespanel.constants import BYTE_ORDER_MARK, ID_HEADER
 from salespanel.sources.tables import LANDED_FILES_SCHEMA, LINES_SCHEMA
 
-# Extra columns read past the header: a line with more cells than headers is
-# kept (and then rejected as ragged) instead of being silently cut.
-EXTRA_COLUMNS = 4
-
+QUOTED = '"([^"]|"")*"'
 
 @dataclass(frozen=True)
 class WideFile:
@@ -113,8 +109,8 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
     parts = []
     for header, group in layouts.items():
         ids, periods = split_header(list(header))
-        n_cols = len(header) + EXTRA_COLUMNS
-        schema = StructType([StructField(f"c{i}", StringType()) for i in range(n_cols)])
+        names = [f"c{i}" for i in range(len(header))]
+        schema = StructType([StructField(name, StringType()) for name in [*names, "odd_line"]])
         body = (
             spark.read.schema(schema)
             .option("header", True)
@@ -122,29 +118,29 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
             .option("multiLine", True)
             .option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "odd_line")
+            .option("columnPruning", False)  # pruned lines are not checked for their number of fields
             .csv([f.path for f in group])
-            .withColumn("path", F.col("_metadata.file_path"))
+            .withColumn("uri", _one_slash(F.col("_metadata.file_path")))
         )
         roles = {_id_role(h): i for i, h in enumerate(ids)}
         id_cols = {role: (F.col(f"c{roles[role]}") if role in roles else F.lit(None).cast("string"))
                    for role in ("brand", "model", "price")}
-        period_cells = [F.col(f"c{i}") for i in range(len(ids), n_cols)]
-        n_periods = len(periods)
-        beyond = F.coalesce(
-            F.greatest(
-                *[F.when(F.col(f"c{len(header) + k}").isNotNull(), F.lit(k + 1)) for k in range(EXTRA_COLUMNS)]
-            ),
-            F.lit(0),
+        period_cells = F.array(*[F.col(name) for name in names[len(ids):]]).cast("array<string>")
+        commas = F.regexp_replace(F.regexp_replace("odd_line", QUOTED, ""), "[^,]", "")
+        n_cells = F.greatest(F.length(commas) + 1 - len(ids), F.lit(0))
+        beyond = F.array_repeat(F.lit(None).cast("string"), F.greatest(n_cells - len(periods), F.lit(0)))
+        cells = F.when(F.col("odd_line").isNull(), period_cells).otherwise(
+            F.slice(F.concat(period_cells, beyond), F.lit(1), n_cells)
         )
-        cells = F.slice(F.array(*period_cells), 1, F.lit(n_periods) + beyond)
-        ids_by_path = spark.createDataFrame([(f.path, f.file_id) for f in group], "path string, file_id long")
+        ids_by_uri = spark.createDataFrame([(_uri(spark, f.path), f.file_id) for f in group], "uri string, file_id long")
         parts.append(
             body.select(
-                "path",
+                "uri",
                 *[F.when(c != "", c).alias(role) for role, c in id_cols.items()],
                 cells.alias("cells"),
             )
-            .join(F.broadcast(ids_by_path.withColumn("path", _qualified(spark, F.col("path")))), "path")
+            .join(ids_by_uri.withColumn("uri", _one_slash(F.col("uri"))), "uri")
             .select(*[f.name for f in LINES_SCHEMA.fields])
         )
     lines = parts[0] if parts else spark.createDataFrame([], LINES_SCHEMA)
@@ -153,6 +149,12 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
     return manifest, lines
 
 
-def _qualified(spark: SparkSession, path_col):
-    """Paths as the file source reports them (fully qualified URIs)."""
-    return F.when(path_col.contains(":"), path_col).otherwise(F.concat(F.lit("file:"), path_col))
+def _uri(spark: SparkSession, path: str) -> str:
+    """The path as its file system names it, encoded like the paths that the file source reports."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toUri().toString()
+
+
+def _one_slash(uri: Column) -> Column:
+    """``file:///a`` and ``file:/a`` are the same file."""
+    return F.regexp_replace(uri, "^file:/+", "file:/")

@@ -63,3 +63,18 @@ def test_repeated_header_kept_raw(spark, scratch_dir):
     path = write(scratch_dir, "w.csv", "汽车品牌,车型,售价,2024/1/1,2024/1/1\n甲,A,p,1,2\n")
     manifest, _ = read_wide_csv(spark, [WideFile(path, 1, "w", "weekly", T0, T0)])
     assert manifest.first().period_header == ["2024/1/1", "2024/1/1"]
+
+
+def test_lines_of_any_length_are_ragged_unless_they_fit(spark, scratch_dir):
+    """Made-up lines that are short, or have one blank or ten further cells."""
+    folder = os.path.join(scratch_dir, "a b%20c")
+    os.makedirs(folder)
+    head = "汽车品牌,车型,售价,202401,202402\n"
+    tails = {1: "1,2", 2: "1", 3: "1,2,", 4: "1,2,,,,,,,,,,9", 5: '1,"2"', 6: ","}
+    files = [WideFile(write(folder, f"{n} %.csv", f'{head}甲,"A, ""x""",p,{tail}\n'), n, f"s{n}", "monthly", T0, T0)
+             for n, tail in tails.items()]
+    data = load(spark, files)
+    errors = {r.file_id: r.error for r in data.ingest_report.collect()}
+    assert errors == {1: None, 2: "ragged_line", 3: "ragged_line", 4: "ragged_line", 5: None, 6: None}
+    sizes = {r.file_id: len(r.cells) for r in data.tables.monthly_lines.collect()}
+    assert sizes == {1: 2, 2: 1, 3: 3, 4: 12, 5: 2, 6: 2}
