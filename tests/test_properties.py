@@ -100,8 +100,7 @@ def test_neighbours_across_ranges_match_a_window(spark, odd):
         .withColumn("next_file_id", F.lead("file_id").over(w))
         .withColumn("next_collected_at", F.lead("collected_at").over(w))
     )
-    for n in (1, 5, 17):
-        assert diff(with_neighbours(files, n_ranges=n).toPandas(), expected.toPandas()) is None
+    assert diff(with_neighbours(files).toPandas(), expected.toPandas()) is None
 
 
 def test_late_flags_across_ranges_match_brute_force(spark, odd):
@@ -115,7 +114,42 @@ def test_late_flags_across_ranges_match_brute_force(spark, odd):
                        for g in rows)
         for f in rows
     }
-    for n in (1, 6):
-        got = overtaken_flags(files, n_ranges=n).collect()
-        flags = {r.file_id: r.min_later_landed is not None and r.min_later_landed < r.landed_at for r in got}
-        assert flags == expected
+    got = overtaken_flags(files).collect()
+    flags = {r.file_id: r.min_later_landed is not None and r.min_later_landed < r.landed_at for r in got}
+    assert flags == expected
+
+
+def test_neighbours_and_late_flags_of_a_long_history(spark, scratch_dir):
+    """20,000 files from several input partitions, written out, against a plain computation."""
+    import datetime as dt
+    import random
+
+    from salespanel.operators.snapshots import with_neighbours
+    from salespanel.plans.collection import overtaken_flags
+
+    draw, start = random.Random(1), dt.datetime(2023, 1, 1)
+    rows = []
+    for n in range(20_000):
+        collected = start + dt.timedelta(hours=draw.randrange(24 * 1000))
+        landed = collected + dt.timedelta(minutes=draw.choice([1, 5, 9000]))
+        rows.append((n, draw.choice("aaab"), collected, landed, [collected.date()] * 12))
+    schema = "file_id long, source string, collected_at timestamp_ntz, landed_at timestamp_ntz, periods array<date>"
+    spark.createDataFrame(rows, schema).repartition(7).write.parquet(f"{scratch_dir}/files")
+    files = spark.read.parquet(f"{scratch_dir}/files")
+    with_neighbours(files).write.parquet(f"{scratch_dir}/neighbours")
+    overtaken_flags(files).write.parquet(f"{scratch_dir}/flags")
+    before, late = {}, {}
+    for source in "ab":
+        own = sorted((r[2], r[3], r[0]) for r in rows if r[1] == source)
+        before |= {b[2]: a[2] for a, b in zip(own, own[1:])} | {own[0][2]: None}
+        least, waiting, least_now = dt.datetime.max, None, dt.datetime.max
+        for collected, landed, n in reversed(own):
+            if collected != waiting:
+                waiting, least = collected, least_now
+            late[n] = least < landed
+            least_now = min(least_now, landed)
+    found = spark.read.parquet(f"{scratch_dir}/neighbours").collect()
+    assert {r.file_id: r.prev_file_id for r in found} == before
+    assert {r.next_file_id: r.file_id for r in found if r.next_file_id is not None} == {n: p for n, p in before.items() if p is not None}
+    flags = spark.read.parquet(f"{scratch_dir}/flags").collect()
+    assert {r.file_id: bool(r.min_later_landed and r.min_later_landed < r.landed_at) for r in flags} == late
