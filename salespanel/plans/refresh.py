@@ -41,9 +41,12 @@ REPORTS = {
     "period_header_audit": ingest.period_header_audit,
     "period_gaps": ingest.period_gaps,
     "source_status": ingest.source_status,
+    "source_freshness": ingest.source_freshness,
+    "refresh_verdict": ingest.refresh_verdict,
     "brand_monthly_totals": monthly.brand_monthly_totals,
     "brand_yoy": monthly.brand_yoy,
     "brand_yoy_calendar": monthly.brand_yoy_calendar,
+    "brand_yoy_zero_as_null": monthly.brand_yoy_zero_as_null,
     "market_yoy": monthly.market_yoy,
     "market_yoy_calendar": monthly.market_yoy_calendar,
     "formatted_brand_yoy": monthly.formatted_brand_yoy,
@@ -51,6 +54,7 @@ REPORTS = {
     "brand_stack_with_yoy": monthly.brand_stack_with_yoy,
     "brand_monthly_table": monthly.brand_monthly_table,
     "model_monthly_table": monthly.model_monthly_table,
+    "model_month_matrix": monthly.model_month_matrix,
     "model_yoy": monthly.model_yoy,
     "model_share_by_month": monthly.model_share_by_month,
     "models_per_brand": monthly.models_per_brand,
@@ -203,7 +207,7 @@ def _refresh_pairs(spark: SparkSession, data: SalesData, out_dir: str) -> tuple[
     last = None if done is None else done.agg(F.max("batch")).first()[0]
     new = current if done is None else current.join(done.select("file_id", "prev_file_id"),
                                                     ["file_id", "prev_file_id"], "left_anti")
-    if new.limit(1).count() > 0:
+    if last is None or not new.isEmpty():  # the first refresh writes its tables even without a pair
         batch = 0 if last is None else int(last) + 1
         cur_flag = new.select("file_id", F.lit(True).alias("cur_wanted"))
         prev_flag = new.select(F.col("prev_file_id").alias("file_id"), F.col("file_id").alias("next_id"),
@@ -282,22 +286,27 @@ def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_models")),
     }
     groups, catalog = _refresh_pairs(spark, data, out_dir)
-    if groups is not None:
-        from_summaries.update({
-            "snapshot_revisions": snapshots.revisions(groups),
-            "revision_profile": snapshots.revision_profile(groups),
-            "catalog_changes": catalog,
-        })
+    from_summaries.update({
+        "snapshot_revisions": snapshots.revisions(groups),
+        "revision_profile": snapshots.revision_profile(groups),
+        "catalog_changes": catalog,
+    })
     for name, df in from_summaries.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written.append((name, f"{out_dir}/{name}"))
     for name, job in REPORTS.items():
         job(spark, base_path, data=data).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written.append((name, f"{out_dir}/{name}"))
+    compared = spark.read.parquet(f"{out_dir}/default_compare_brands").groupBy("source").count()
+    first = compared.orderBy("source").first()
+    if first is not None and first["count"] == 2:  # one brand has nothing to be compared with
+        path = f"{out_dir}/brand_compare_table"
+        monthly.brand_compare_table(spark, base_path, data=data).write.mode("overwrite").parquet(path)
+        written.append(("brand_compare_table", path))
     for name, job in RUN_REPORTS.items():
         job(spark, base_path).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written.append((name, f"{out_dir}/{name}"))
 
-    status = spark.read.parquet(f"{out_dir}/source_status")
-    load_ok = status.agg(F.coalesce(F.bool_and("load_ok"), F.lit(True))).first()[0]
+    verdict = spark.read.parquet(f"{out_dir}/refresh_verdict")
+    load_ok = verdict.agg(F.coalesce(F.bool_and("refresh_ok"), F.lit(True))).first()[0]
     return spark.createDataFrame([(t, p, bool(load_ok)) for t, p in written], SUMMARY_SCHEMA)

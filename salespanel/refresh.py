@@ -2,8 +2,9 @@
 
     python -m salespanel.refresh <tables folder> <output folder>
 
-Exits with status 1 when the newest file of any enabled source failed its
-checks, so a scheduler can flag the launch, after writing every table.
+Exits with status 1 when the latest collector run or the newest file of any
+enabled source failed, so a scheduler can flag the launch, after writing every
+table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def main(argv: list[str]) -> int:
     for row in summary:
         print(f"{row.table}\t{row.path}")
     ok = all(row.load_ok for row in summary)
-    print("load ok" if ok else "load failed: an enabled source's newest file did not pass")
+    print("load ok" if ok else "load failed: an enabled source's latest run or newest file did not pass")
     return 0 if ok else 1
 
 

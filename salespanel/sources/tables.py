@@ -95,20 +95,6 @@ def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_path, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    A landing table stored as a few large row groups scans as fewer tasks
-    than there are cores; the line checks are regex work per line, so such a
-    scan is spread round-robin. Large tables already scan as many splits and
-    are returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class Tables:
     """The five collection tables of one landing area, read lazily.
@@ -127,11 +113,8 @@ class Tables:
             return self.overrides[name]
         if self.base_path is None:
             raise ValueError(f"table {name!r} was not given and no base path is set")
-        df = read_table(self.spark, self.base_path, name)
-        if name in ("monthly_lines", "weekly_lines"):
-            df = spread(df)
-        self.overrides[name] = df
-        return df
+        self.overrides[name] = read_table(self.spark, self.base_path, name)
+        return self.overrides[name]
 
     @property
     def sources(self) -> DataFrame:

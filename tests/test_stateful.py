@@ -166,3 +166,25 @@ def test_refresh_replaces_a_pair_split_by_a_late_snapshot(spark, scratch_dir):
     refresh_all_reports(spark, second, out).collect()
     after = {(r.file_id, r.prev_file_id, r.sales) for r in spark.read.parquet(f"{out}/snapshot_revisions").collect()}
     assert after == {(3, 1, 2.0), (2, 3, 4.0)}
+
+
+def test_refresh_fails_with_the_latest_run(spark, scratch_dir, monkeypatch):
+    """The latest run of the only enabled source exits 1 and lands nothing; its older file is valid."""
+    import datetime as dt
+
+    from salespanel import refresh
+    from tests.landing import write_landing
+
+    t0 = dt.datetime(2024, 3, 1)
+    file = {"file_id": 1, "source": "m_src", "grain": "monthly", "run_id": 1, "csv": "汽车品牌,车型,售价,202401\n甲,A,p,1\n"}
+    sources = [("m_src", "monthly", "m.example", "m.py", True), ("w_src", "weekly", "w.example", "w.py", False)]
+    ok = (1, 1, "m_src", "m.py", t0, t0 + dt.timedelta(hours=1), 0, None)
+    failed = (2, 2, "m_src", "m.py", t0 + dt.timedelta(days=1), None, 1, "ValueError: x")
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    for name, log, status in (("good", [ok], 0), ("bad", [ok, failed, failed], 1)):
+        tables = write_landing(spark, os.path.join(scratch_dir, name), [file], sources=sources, runs=log)
+        out = os.path.join(scratch_dir, f"{name}-out")
+        assert refresh.main(["refresh", tables, out]) == status
+        verdict = spark.read.parquet(f"{out}/refresh_verdict").collect()
+        assert [tuple(r) for r in verdict] == [("m_src", len(log[:2]), status, 1, True, not status, not status)]
+        assert spark.read.parquet(f"{out}/snapshot_revisions").count() == 0
