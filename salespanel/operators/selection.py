@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salespanel.functions.numbers import wall_clock
-
-# Ids pinned into a scan filter are collected to the driver; above this many we
-# keep a join instead of a literal list.
-MAX_PINNED_FILES = 10_000
+from salespanel.operators import validation
 
 
 def recency_key() -> Column:
@@ -42,48 +38,40 @@ def current_files(checked: DataFrame, grain: str | None = None) -> DataFrame:
     return newest_per_source(valid)
 
 
-def files_as_of(checked: DataFrame, as_of, grain: str | None = None) -> DataFrame:
-    """Per source, the valid file that was current at ``as_of``.
+def newest_valid_files(files: DataFrame, lines: DataFrame, grain: str) -> DataFrame:
+    """As :func:`current_files` for files not checked yet, reading as few lines as possible.
 
-    Only files that had landed by then count; among them the usual recency
-    order applies.
+    Headers are judged from the manifest ``files``. Then only the newest file
+    of each source has its ``lines`` checked, and a source goes back one file
+    at a time for as long as its files fail. The result is a local relation
+    with at most one row per source.
     """
-    landed = checked.where(F.col("ok") & (F.col("landed_at") <= wall_clock(as_of)))
-    if grain is not None:
-        landed = landed.where(F.col("grain") == grain)
-    return newest_per_source(landed)
-
-
-def small_files(files: DataFrame, max_files: int = MAX_PINNED_FILES):
-    """``(local relation, rows)`` of ``files`` when it holds at most ``max_files`` rows, else None.
-
-    Used for sets bounded by the configuration (one current file per source):
-    collecting them once ends the lineage of the file checks, so a plan built
-    on the result neither rescans the lines to re-derive the set nor needs a
-    shuffle to join it.
-    """
-    rows = files.limit(max_files + 1).collect()
-    if len(rows) > max_files:
-        return None
     spark = files.sparkSession
-    return spark.createDataFrame(rows, files.schema), rows
-
-
-def pin_lines(lines: DataFrame, files: DataFrame, max_files: int = MAX_PINNED_FILES) -> tuple[DataFrame, DataFrame]:
-    """Restrict ``lines`` to the files in ``files``; returns (lines, files).
-
-    When ``files`` is small (for example one current file per configured
-    source), its ids become ``file_id IN (...)``, which Parquet turns into
-    row-group skipping: a scan over years of history then reads only the row
-    groups of the current files, and the returned ``files`` is a local
-    relation that is broadcast. Otherwise a semi join is kept and the planner
-    picks the strategy from run-time sizes.
+    headed = validation.with_header_checks(files.where(F.col("grain") == grain))
+    headed = headed.where("id_header_ok AND period_header_ok").select(*files.columns)
+    older, valid = headed, []
+    while True:
+        newest = newest_per_source(older).collect()
+        tried = spark.createDataFrame(newest, files.schema)
+        theirs = lines.where(F.col("file_id").isin([r["file_id"] for r in newest])).withColumn("grain", F.lit(grain))
+        checked = validation.apply_file_rules(tried, validation.line_stats(theirs))
+        verdicts = checked.collect()
+        valid += [r for r in verdicts if r["ok"]]
+        failed = [r["file_id"] for r in verdicts if not r["ok"]]
+        if not failed:
+            return spark.createDataFrame(valid, checked.schema)
+        bounds = tried.where(F.col("file_id").isin(failed)).select("source", recency_key().alias("failed"))
+        older = headed.join(F.broadcast(bounds), "source").where(recency_key() < F.col("failed")).select(*files.columns)
+
+
+def pin_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Restrict ``lines`` to ``files``, which hold at most one file per source; returns (lines, files).
+
+    The ids become ``file_id IN (...)``, which Parquet turns into row-group
+    skipping: a scan over years of history then reads only the row groups of
+    these files. The returned ``files`` are a local relation to broadcast.
     """
-    small = small_files(files, max_files)
-    if small is None:
-        return lines.join(files.select("file_id").distinct(), "file_id", "left_semi"), files
-    local, rows = small
+    rows = files.collect()
     ids = sorted({r["file_id"] for r in rows})
-    if not ids:
-        return lines.limit(0), local
+    local = files.sparkSession.createDataFrame(rows, files.schema)
     return lines.where(F.col("file_id").isin(ids)), F.broadcast(local)

@@ -3,15 +3,15 @@
 :class:`SalesData` wires the tables to the checks and facts once, so a job
 that needs several of them (the refresh job, a test) builds each plan a
 single time. Nothing here is cached in memory: every property is a lazy
-DataFrame, and the only driver-side step is pinning the current files (at
-most one id per source) into the line scan.
+DataFrame, except for the current files (at most one per source), which are
+found once and pinned into the line scan.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespanel.constants import MONTHLY, WEEKLY
@@ -54,8 +54,17 @@ class SalesData:
             cache[grain] = validation.check_files(t.landed_files, t.monthly_lines, t.weekly_lines, grain=grain)
         return cache[grain]
 
-    def current(self, grain: str) -> DataFrame:
-        return selection.current_files(self.checked_for(grain), grain)
+    def current(self, grain: str, landed_by: Column | None = None) -> DataFrame:
+        """Each source's newest valid file, of those landed up to ``landed_by`` if given.
+
+        Verdicts already at hand are used; otherwise only the newest files are checked.
+        """
+        landed = F.lit(True) if landed_by is None else F.col("landed_at") <= landed_by
+        if "checked" not in self.__dict__:
+            files = self.tables.landed_files.where(landed)
+            return selection.newest_valid_files(files, self.tables.lines(grain), grain)
+        current = selection.current_files(self.checked.where(landed), grain)
+        return self.spark.createDataFrame(current.collect(), current.schema)  # at most one row per source
 
     @cached_property
     def current_monthly(self) -> DataFrame:
@@ -66,7 +75,7 @@ class SalesData:
         return self.current(WEEKLY)
 
     def facts_for(self, files: DataFrame, grain: str, keep: list[str] | None = None) -> DataFrame:
-        """Long facts of the given files (read from the grain's line table)."""
+        """Long facts of the given files, at most one per source (read from the grain's line table)."""
         keep = keep or ["source"]
         files = files.select("file_id", "periods", *keep)
         lines, files = selection.pin_lines(self.tables.lines(grain), files)

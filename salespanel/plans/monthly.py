@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salespanel.functions.numbers import format_pct, format_units, plus_zero
-from salespanel.operators import crosstab, growth, selection, shares
+from salespanel.functions.numbers import format_pct, format_units, plus_zero, wall_clock
+from salespanel.operators import crosstab, growth, shares
 from salespanel.plans.data import SalesData
 
 YOY_COLUMNS = ["source", "brand", "period", "sales", "prior_sales", "yoy_pct"]
@@ -20,6 +20,11 @@ YOY_COLUMNS = ["source", "brand", "period", "sales", "prior_sales", "yoy_pct"]
 # ---------------------------------------------------------------- building blocks
 
 
+def selected_totals(data: SalesData, brands: list[str] | None) -> DataFrame:
+    """Brand totals of the chosen brands, matched exactly; all of them for None, no rows for an empty list."""
+    return data.brand_totals if brands is None else data.brand_totals.where(F.col("brand").isin(brands))
+
+
 def brand_yoy_of(totals: DataFrame, align: str = "rows", on_zero: str = "inf") -> DataFrame:
     return growth.with_yoy(totals, ["source", "brand"], align=align, on_zero=on_zero).select(*YOY_COLUMNS)
 
@@ -58,14 +63,16 @@ def brand_positions(facts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def brand_monthly_totals(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+def brand_monthly_totals(spark: SparkSession, base_path: str, data: SalesData | None = None,
+                         brands: list[str] | None = None) -> DataFrame:
     """Monthly sales per source and brand, models rolled up (null brands left out)."""
-    return (data or SalesData(spark, base_path)).brand_totals.select("source", "brand", "period", "sales")
+    return selected_totals(data or SalesData(spark, base_path), brands).select("source", "brand", "period", "sales")
 
 
-def brand_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+def brand_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None,
+              brands: list[str] | None = None) -> DataFrame:
     """Monthly sales per brand with the value twelve periods earlier and the growth in percent."""
-    return brand_yoy_of((data or SalesData(spark, base_path)).brand_totals)
+    return brand_yoy_of(selected_totals(data or SalesData(spark, base_path), brands))
 
 
 def brand_yoy_zero_as_null(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
@@ -78,9 +85,10 @@ def brand_yoy_calendar(spark: SparkSession, base_path: str, data: SalesData | No
     return brand_yoy_of((data or SalesData(spark, base_path)).brand_totals, align="calendar")
 
 
-def market_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
-    """Total sales of all brands per source and month with growth over twelve periods earlier."""
-    return market_yoy_of((data or SalesData(spark, base_path)).brand_totals)
+def market_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None,
+               brands: list[str] | None = None) -> DataFrame:
+    """Total sales of all (or the chosen) brands per source and month with growth over twelve periods earlier."""
+    return market_yoy_of(selected_totals(data or SalesData(spark, base_path), brands))
 
 
 def market_yoy_calendar(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
@@ -106,13 +114,14 @@ def brand_market_share(spark: SparkSession, base_path: str, data: SalesData | No
     return shares.with_share(totals, ["source", "period"]).select("source", "brand", "period", "sales", "share_pct")
 
 
-def brand_stack_with_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+def brand_stack_with_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None,
+                         brands: list[str] | None = None) -> DataFrame:
     """Each brand's band [stack_lo, stack_hi] in the monthly total, beside the market growth.
 
     Brands stack in code-point order. The market series has one row per
     source and month, so its join is small on both sides.
     """
-    totals = (data or SalesData(spark, base_path)).brand_totals
+    totals = selected_totals(data or SalesData(spark, base_path), brands)
     below = Window.partitionBy("source", "period").orderBy("brand").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -125,14 +134,30 @@ def brand_stack_with_yoy(spark: SparkSession, base_path: str, data: SalesData |
     )
 
 
-def brand_monthly_table(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+def brand_monthly_table(spark: SparkSession, base_path: str, data: SalesData | None = None,
+                        brands: list[str] | None = None) -> DataFrame:
     """Brand x month cross-tab per source in long form: rounded cells plus a total row."""
-    totals = (data or SalesData(spark, base_path)).brand_totals
+    totals = selected_totals(data or SalesData(spark, base_path), brands)
     return crosstab.long_table(totals, ["source"], "brand").select(
         "source", "brand", "is_total", "period", "sales"
     )
 
 
+def brand_selection_report(spark: SparkSession, base_path: str, data: SalesData | None = None,
+                           brands: list[str] | None = None) -> DataFrame:
+    """The monthly table of the chosen brands, with their combined growth on the total rows.
+
+    Cells are whole units and a total adds up its cells; growth compares the
+    unrounded sums with those twelve periods earlier.
+    """
+    totals = selected_totals(data or SalesData(spark, base_path), brands)
+    table = crosstab.long_table(totals, ["source"], "brand")
+    combined = market_yoy_of(totals).select("source", "period", F.lit(True).alias("is_total"), "yoy_pct")
+    return table.join(combined, ["source", "period", "is_total"], "left").select(
+        "source", "brand", "is_total", "period", "sales", "yoy_pct"
+    )
+
+
 def model_monthly_table(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Model x month cross-tab of every brand in long form: rounded cells plus a total row per brand."""
     facts = named_model_rows((data or SalesData(spark, base_path)).monthly_facts)
@@ -284,8 +309,7 @@ def brand_totals_as_of(spark: SparkSession, base_path: str, as_of=None, data: Sa
     data = (data or SalesData(spark, base_path))
     if as_of is None:
         as_of = data.tables.landed_files.agg(F.max("landed_at")).first()[0]
-    files = selection.files_as_of(data.checked_for("monthly"), as_of, "monthly")
-    facts = data.facts_for(files, "monthly")
+    facts = data.facts_for(data.current("monthly", landed_by=wall_clock(as_of)), "monthly")
     return (
         facts.where(F.col("brand").isNotNull())
         .groupBy("source", "file_id", "brand", "period")

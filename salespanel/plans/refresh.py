@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from salespanel.constants import MONTHLY, WEEKLY
-from salespanel.operators import duplicates, selection, snapshots, unpivot, validation
+from salespanel.operators import duplicates, snapshots, validation
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import collection, history, ingest, merge, monthly, weekly
 from salespanel.plans.data import SalesData
@@ -53,6 +53,7 @@ REPORTS = {
     "brand_market_share": monthly.brand_market_share,
     "brand_stack_with_yoy": monthly.brand_stack_with_yoy,
     "brand_monthly_table": monthly.brand_monthly_table,
+    "brand_selection_report": monthly.brand_selection_report,
     "model_monthly_table": monthly.model_monthly_table,
     "model_month_matrix": monthly.model_month_matrix,
     "model_yoy": monthly.model_yoy,
@@ -118,18 +119,14 @@ class FileSummaries:
         files = tables.landed_files
         if known is not None:
             files = files.join(known.select("file_id"), "file_id", "left_anti")
-        small = selection.small_files(files.select("file_id"))
-        if small is not None:
-            ids = [r["file_id"] for r in small[1]]
-            if not ids:
-                return 0
-            files = files.where(F.col("file_id").isin(ids))
-            monthly_lines = tables.monthly_lines.where(F.col("file_id").isin(ids))
-            weekly_lines = tables.weekly_lines.where(F.col("file_id").isin(ids))
-        else:
-            new_ids = files.select("file_id")
-            monthly_lines = tables.monthly_lines.join(new_ids, "file_id", "left_semi")
-            weekly_lines = tables.weekly_lines.join(new_ids, "file_id", "left_semi")
+        if files.isEmpty():
+            return 0
+        # the new files as a table of their own, so that the planner knows how many they are
+        path = f"{self.out_dir}/_new_files"
+        files.write.mode("overwrite").parquet(path)
+        files = files.sparkSession.read.schema(files.schema).parquet(path)
+        monthly_lines = tables.monthly_lines.join(files.select("file_id"), "file_id", "left_semi")
+        weekly_lines = tables.weekly_lines.join(files.select("file_id"), "file_id", "left_semi")
         lines = validation.tagged_lines(monthly_lines, weekly_lines)
         batch = (self.last_batch() if self.last_batch() is not None else -1) + 1
         parts = {
@@ -154,43 +151,6 @@ class FileSummaries:
         return n_files
 
 
-def _append_history(spark: SparkSession, data: SalesData, out_dir: str) -> str:
-    """Append the facts of snapshots not yet in the history, exactly once per file.
-
-    Each refresh writes its new files under ``batch=<n>`` (overwritten if the
-    refresh is repeated after a stop), with their brand totals in
-    ``brand_total_vintages/batch=<n>`` (a snapshot's totals depend on it
-    alone), and only then records their ids in ``_history_files/batch=<n>``.
-    """
-    path = f"{out_dir}/fact_history"
-    log_path = f"{out_dir}/_history_files"
-    taken = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
-    files = history.history_files(data)
-    batch = 0
-    if taken is not None:
-        files = files.join(taken.select("file_id"), "file_id", "left_anti")
-        last = taken.agg(F.max("batch")).first()[0]
-        batch = 0 if last is None else int(last) + 1
-    new_ids = files.select("file_id")
-    if new_ids.limit(1).count() == 0:
-        return path
-    lines = data.tables.monthly_lines.join(new_ids, "file_id", "left_semi")
-    facts = unpivot.unpivot_lines(lines, files, keep=["source", "collected_at", "landed_at"]).select(
-        *history.HISTORY_COLUMNS
-    )
-    facts.write.mode("overwrite").parquet(f"{path}/batch={batch}")
-    vintages = (
-        spark.read.parquet(f"{path}/batch={batch}")
-        .where(F.col("brand").isNotNull())
-        .groupBy("source", "file_id", "collected_at", "brand", "period")
-        .agg(F.sum("sales").alias("sales"))
-    )
-    vintages.write.mode("overwrite").parquet(f"{out_dir}/brand_total_vintages/batch={batch}")
-    logged = new_ids.withColumn("batch", F.lit(batch).cast("long"))
-    logged.write.mode("overwrite").parquet(f"{log_path}/batch={batch}")
-    return path
-
-
 def _refresh_pairs(spark: SparkSession, data: SalesData, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Compared groups and line-id changes of every current pair of consecutive snapshots.
 
@@ -266,13 +226,15 @@ def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None
         store = FactStore(spark, f"{out_dir}/_{grain}_store", grain)
         store.take(tables, tables.landed_files, checked=checked)
         schema = merge.MONTHLY_FACTS_SCHEMA if grain == MONTHLY else merge.WEEKLY_FACTS_SCHEMA
-        stores[grain] = store.facts(schema)
-        written.append((f"{grain}_facts", store.facts_path))
+        store.facts(schema).write.mode("overwrite").parquet(f"{out_dir}/{grain}_facts")
+        stores[grain] = spark.read.schema(schema).parquet(f"{out_dir}/{grain}_facts").select(*store.columns)
+        written.append((f"{grain}_facts", f"{out_dir}/{grain}_facts"))
 
     data = SalesData(spark, tables=tables, checked=checked, monthly_facts=stores[MONTHLY],
                      weekly_facts=stores[WEEKLY])
     data.__dict__["duplicates"] = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
-    written.append(("fact_history", _append_history(spark, data, out_dir)))
+    history.append_history(data, out_dir)
+    written.append(("fact_history", f"{out_dir}/fact_history"))
     written.append(("brand_total_vintages", f"{out_dir}/brand_total_vintages"))
 
     from_summaries = {
