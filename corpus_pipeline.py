@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that still occur more than once."""
-    return _recounted(repeats.without_repeats(docs, length=400))
+    """Cut passages of more than 50 words that still occur more than once."""
+    return _recounted(repeats.without_repeated_words(docs, words=51))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,13 +17,17 @@ text is parsed first:
    truncated suffixes, and equal neighbours in that order are repeats.
 
 The last step compares text, not hashes, so the result is exact.
+
+Passages can also be counted in words. Every word is then written as a code of
+``CODE_BYTES`` bytes, and the same search runs over the codes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -38,6 +42,10 @@ from salespanel.llm.saved import saved
 GRAM_BYTES = 8
 BLOCK_STARTS = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, odd
+CODE_BYTES = 6
+#: Thai to Burmese, Khmer, kana and Chinese characters: written without spaces, so each counts as a word
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 
 
 def _phrases(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
@@ -97,13 +105,16 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     Passages never cross documents, overlapping repeats inside one document
     count, and null or short texts have none.
     """
+    return _spans(docs.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("data")), length)
+
+
+def _spans(texts: DataFrame, length: int) -> DataFrame:
+    """``repeated_spans`` of binary ``data``."""
     if length < 4 * GRAM_BYTES:
         raise ValueError(f"length must be at least {4 * GRAM_BYTES} bytes")
     half = length // 2
     rest = length - half
-    texts = docs.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("data")).where(
-        F.length("data") >= length
-    )
+    texts = texts.where(F.length("data") >= length)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,11 +230,44 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Every occurrence goes, the first one included. Where a cut splits a
     character, its remaining bytes go too. Null texts stay null.
     """
-    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_repeats_in"), F.col("spans").alias("_repeats"))
 
     def shorten(text: str | None, found: list | None) -> str | None:
         return _kept(text.encode(), found).decode("utf-8", "ignore") if found else text
 
+    return _shortened(docs, repeated_spans(docs, length), shorten)
+
+
+def without_repeated_words(docs: DataFrame, words: int) -> DataFrame:
+    """All columns of ``docs`` without the passages of at least ``words`` words that occur more than once.
+
+    Words are separated by white space and compared as they are written; the
+    white space between them does not count. Every occurrence goes, with the
+    white space after it. Null texts stay null.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (WORD.findall(text.as_py()) for text in batch.column(1))
+            codes = [b"".join([xxhash.xxh64_digest(word)[:CODE_BYTES] for word in text]) for text in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["doc_id", "data"])
+
+    def shorten(text: str | None, found: list | None) -> str | None:
+        if not found:
+            return text
+        starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+        edges = [0]
+        for span in found:  # a word of which only some bytes agree stays
+            edges += [starts[-(-span["start"] // CODE_BYTES)], starts[span["end"] // CODE_BYTES]]
+        edges.append(len(text))
+        return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    return _shortened(docs, _spans(texts.mapInArrow(code, "doc_id long, data binary"), words * CODE_BYTES), shorten)
+
+
+def _shortened(docs: DataFrame, spans: DataFrame, shorten: Callable[[str | None, list | None], str | None]) -> DataFrame:
+    """``docs`` with ``shorten`` applied to every text and its spans."""
+    spans = spans.select(F.col("doc_id").alias("_repeats_in"), F.col("spans").alias("_repeats"))
     text = F.udf(shorten, "string", useArrow=True)("text", "_repeats")
     joined = docs.join(spans, F.col("doc_id") == F.col("_repeats_in"), "left")
     return joined.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))

@@ -114,6 +114,18 @@ def test_cutting_repeats_keeps_columns_and_nulls(docs, no_docs):
     assert repeats.repeat_summary(no_docs).collect() == []
 
 
+def test_repeated_passages_are_counted_in_words(spark):
+    long, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("a", 51), ("b", 50)))
+    signs = "".join(chr(0x4E00 + n) for n in range(51))
+    halves = [words(seed, 30) for seed in (901, 902)]
+    texts = [
+        f"{words(n, 70)} {long}\n{words(10 + n, 70)} {short} {words(20 + n, 70)}{signs} end{n}" for n in range(2)
+    ] + [" ".join(halves), f"{halves[0]} {words(30, 70)}", f"{halves[1]} {words(31, 70)}", None, "", long.replace(" ", "\n ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [t and t.replace(f"{long}\n", "").replace(f"{signs} ", "") for t in texts[:-1]] + [""]
+    assert [r.text for r in repeats.without_repeated_words(docs, 51).orderBy("doc_id").collect()] == want
+
+
 def test_base_patterns_match_plain_search():
     """Against the patterns as they are written, on made-up strings of their characters."""
     draw = random.Random(1)
