@@ -16,7 +16,10 @@ text is parsed first:
    group's dictionary, repeated as a whole. Different ones are ordered by their
    truncated suffixes, and equal neighbours in that order are repeats.
 
-The last step compares text, not hashes, so the result is exact.
+The last step compares text, not hashes, so the result is exact. Only where a
+context stands in very many places, as at the edges of a common licence text,
+the different phrases could outgrow one task. Their passages are matched one by
+one instead, by 128-bit hashes that spread over all tasks.
 
 Passages can also be counted in words. Every word is then written as a code of
 ``CODE_BYTES`` bytes, and the same search runs over the codes.
@@ -43,6 +46,10 @@ GRAM_BYTES = 8
 BLOCK_STARTS = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, odd
 CODE_BYTES = 6
+#: places up to which the phrases of one context are compared in one task
+MAX_GROUP = 5_000
+#: hashes that a task remembers at a time
+MAX_REMEMBERED = 500_000
 #: Thai to Burmese, Khmer, kana and Chinese characters: written without spaces, so each counts as a word
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
@@ -108,12 +115,16 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return _spans(docs.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("data")), length)
 
 
-def _spans(texts: DataFrame, length: int) -> DataFrame:
-    """``repeated_spans`` of binary ``data``."""
+def _phrases_to_compare(texts: DataFrame, length: int) -> DataFrame:
+    """What has to meet by ``context`` to find the repeats in binary ``data``.
+
+    Rows with ``before`` and ``after`` are phrases. Those without are single
+    passages, with the hash of the passage as ``context`` and its start as
+    ``trigger``. Rows without a context are spans known to be repeated.
+    """
     if length < 4 * GRAM_BYTES:
         raise ValueError(f"length must be at least {4 * GRAM_BYTES} bytes")
     half = length // 2
-    rest = length - half
     texts = texts.where(F.length("data") >= length)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +145,15 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
         """Phrases to be compared, and as rows without a context the spans that this task settles itself.
 
         Of equal phrases in one task only the first travels on, so a passage
-        that stands in very many documents does not gather in one place.
+        that stands in very many documents does not gather in one place. The
+        same holds for the single passages of phrases in crowded contexts.
         """
         seen: dict[bytes, tuple[int, int] | None] = {}
+        passages: dict[bytes, tuple[int, int] | None] = {}
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, data, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                data, wanted = data.as_py(), set(wanted.as_py())
+            for doc_id, data, wanted, crowded in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                data, wanted, crowded = data.as_py(), set(wanted.as_py()), set(crowded.as_py())
                 for trigger, first, last in _phrases(data, length):
                     if trigger in wanted:
                         context = data[trigger : trigger + half]
@@ -148,6 +161,9 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
                         phrase = xxhash.xxh128_digest(data[first : last + length]) + (trigger - first).to_bytes(4, "little")
                         if phrase not in seen:
                             seen[phrase] = doc_id, first
+                            if trigger in crowded:
+                                rows.extend(_passage_rows(passages, doc_id, data, first, last, length))
+                                continue
                             rows.append((xxhash.xxh128_digest(context), doc_id, trigger, trigger - last, before, after))
                             continue
                         size = last - first + length
@@ -159,6 +175,53 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], phrase_columns)
 
+    phrase_columns = ["context", "doc_id", "trigger", "low", "before", "after"]
+    parsed = texts.mapInArrow(parse, "context long, doc_id long, trigger long")
+    # saved, so that a context with a large share of all phrases is a skewed join that Spark can split
+    places = parsed.groupBy(F.col("context").alias("shared")).count().where("count > 1")
+    shared = saved(places.select("shared", (F.col("count") > MAX_GROUP).alias("crowded")))
+    wanted = (
+        parsed.join(shared, F.col("context") == F.col("shared"))
+        .groupBy(F.col("doc_id").alias("wanted_in"))
+        .agg(F.collect_list("trigger").alias("triggers"), F.collect_list(F.when(F.col("crowded"), F.col("trigger"))).alias("crowded"))
+    )
+    return (
+        texts.join(saved(wanted), F.col("doc_id") == F.col("wanted_in"))
+        .select("doc_id", "data", "triggers", "crowded")
+        .mapInArrow(cut, "context binary, doc_id long, trigger long, low int, before binary, after binary")
+    )
+
+
+def _passage_rows(
+    seen: dict[bytes, tuple[int, int] | None], doc_id: int, data: bytes, first: int, last: int, length: int
+) -> list[tuple]:
+    """Rows for all passages that start from ``first`` to ``last``.
+
+    ``seen`` has the passages met before in this task: the place of the first
+    one, or None once that place is known to be repeated. Forgetting them only
+    costs rows, since the first passage after that travels again.
+    """
+    if len(seen) > MAX_REMEMBERED:
+        seen.clear()
+    rows: list[tuple] = []
+    repeated = []
+    for start in range(first, last + 1):
+        passage = xxhash.xxh128_digest(data[start : start + length])
+        if passage not in seen:
+            seen[passage] = doc_id, start
+            rows.append((passage, doc_id, start, None, None, None))
+            continue
+        if seen[passage]:
+            rows.append((None, *seen[passage], length, None, None))
+            seen[passage] = None
+        repeated.append((start, start + length))
+    return rows + [(None, doc_id, start, end - start, None, None) for start, end in _joined(repeated)]
+
+
+def _spans(texts: DataFrame, length: int) -> DataFrame:
+    """``repeated_spans`` of binary ``data``."""
+    rest = length - length // 2
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         out: list[tuple[int, int, int]] = []
@@ -169,6 +232,8 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
                 continue
             dictionary: dict[tuple[bytes, bytes, int, int], list[tuple[int, int]]] = defaultdict(list)
             for _, doc_id, trigger, low, before, after in group:
+                if before is None:  # a single passage: a phrase with one start, at its trigger
+                    low, before, after = 0, b"", b""
                 dictionary[before, after, low, len(before)].append((doc_id, trigger))
             phrases = list(dictionary)
             starts = _repeated_starts(phrases, rest) if len(phrases) > 1 else [set()]
@@ -181,20 +246,7 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
                 out = []
         yield _span_rows(out)
 
-    phrase_columns = ["context", "doc_id", "trigger", "low", "before", "after"]
-    parsed = texts.mapInArrow(parse, "context long, doc_id long, trigger long")
-    # saved, so that a context with a large share of all phrases is a skewed join that Spark can split
-    shared = saved(parsed.groupBy(F.col("context").alias("shared")).count().where("count > 1").select("shared"))
-    wanted = (
-        parsed.join(shared, F.col("context") == F.col("shared"), "left_semi")
-        .groupBy(F.col("doc_id").alias("wanted_in"))
-        .agg(F.collect_list("trigger").alias("triggers"))
-    )
-    phrases = (
-        texts.join(saved(wanted), F.col("doc_id") == F.col("wanted_in"))
-        .select("doc_id", "data", "triggers")
-        .mapInArrow(cut, "context binary, doc_id long, trigger long, low int, before binary, after binary")
-    )
+    phrases = _phrases_to_compare(texts, length)
     return (
         phrases.repartition(F.coalesce("context", F.encode(F.col("doc_id").cast("string"), "UTF-8")))
         .sortWithinPartitions("context")

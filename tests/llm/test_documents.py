@@ -106,6 +106,19 @@ def test_repeats_match_brute_force(docs, texts, length):
     assert {r.doc_id: tuple(r)[1:] for r in repeats.repeat_summary(docs, length).collect()} == want
 
 
+def test_common_passage_is_not_compared_in_one_task(spark, monkeypatch):
+    passage = words(99, 90)
+    texts = [f"{words(1000 + n, 90)} {passage} {words(2000 + n, 90)}" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    want = sorted(repeats.repeat_summary(docs, 200).collect())
+    monkeypatch.setattr(repeats, "MAX_GROUP", 20)
+    data = docs.selectExpr("doc_id", "encode(text, 'UTF-8') AS data")
+    groups = repeats._phrases_to_compare(data, 200).where("context is not null").groupBy("context").count()
+    assert groups.agg({"count": "max"}).first()[0] <= 20
+    assert sorted(repeats.repeat_summary(docs, 200).collect()) == want
+    assert all(r.n_removed >= len(passage) for r in want)
+
+
 def test_cutting_repeats_keeps_columns_and_nulls(docs, no_docs):
     cut = repeats.without_repeats(docs, 400)
     assert cut.columns == docs.columns
