@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salespanel.llm import jobs, packing, personal_data, repeats, simhash, toxicity
+from salespanel.llm.saved import saved
 from salespanel.session import new_state_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -24,13 +25,22 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for every id, the first in the order of the other columns."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    same_id = Window.partitionBy("doc_id").orderBy(*(F.col(f"`{c}`") for c in docs.columns if c != "doc_id"))
+    return saved(docs.withColumn("_nth", F.row_number().over(same_id)).where("_nth = 1").drop("_nth"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity network rejects."""
     return toxicity.without_toxic(docs, jobs.toxicity_network(spark, sf_dir), jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one row of each id."""
+    docs = _one_row_each(docs)
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     extra = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

@@ -10,6 +10,17 @@ import pytest
 from tests.llm.test_documents import common_words, words
 
 
+def test_repeated_row_keeps_its_text_once(spark):
+    import corpus_pipeline
+
+    text, other = words(600, 120), words(601, 120)
+    rows = [(1, text), (1, text), (2, other), (3, "b"), (3, "a")]
+    state = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        state = stage(spark, state, "")
+    assert sorted(map(tuple, state.collect())) == [(1, text), (2, other), (3, "a")]
+
+
 def test_each_stage_takes_effect(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
