@@ -210,6 +210,23 @@ def model_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None
     )
 
 
+def model_sales_ranking(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+    """Monthly best-seller ranking of every source's models, with each model's place the period before.
+
+    Equal sales share a place and the places after them are skipped. Models
+    are ranked within one source and period, and every line of a file lists
+    all of its periods, so the place before is the previous row of the model.
+    """
+    totals = model_totals_of((data or SalesData(spark, base_path)).monthly_facts)
+    by_sales = Window.partitionBy("source", "period").orderBy(F.desc(plus_zero(F.col("sales"))))
+    by_period = Window.partitionBy("source", "brand", "model").orderBy("period")
+    placed = totals.withColumn("place", F.rank().over(by_sales).cast("long"))
+    return placed.withColumn("prior_place", F.lag("place").over(by_period)).select(
+        "source", "brand", "model", "period", "sales", "place", "prior_place",
+        (F.col("prior_place") - F.col("place")).alias("places_gained"),
+    )
+
+
 def model_share_by_month(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """Each model's share of its brand in every month."""
     totals = model_totals_of((data or SalesData(spark, base_path)).monthly_facts)

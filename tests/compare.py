@@ -58,6 +58,14 @@ def rows(df: pd.DataFrame, cols: list[str]) -> Counter:
     return Counter(zip(*columns)) if columns else Counter()
 
 
+def _edge_of_rounding(a: tuple, b: tuple) -> bool:
+    """Whether two rows differ only in numbers that were rounded to neighbouring sixth decimals."""
+    return all(
+        x == y or (x.startswith("n:") and y.startswith("n:") and abs(float(x[2:]) - float(y[2:])) < 1.5e-6)
+        for x, y in zip(a, b)
+    )
+
+
 def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 2) -> str | None:
     """None when both frames hold the same multiset of rows, else a short description."""
     cols = list(spark_pdf.columns)
@@ -66,6 +74,8 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 2) -> str
     a, b = rows(spark_pdf, cols), rows(duck_pdf, cols)
     if a == b:
         return None
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
+    only_a, only_b = sorted((a - b).elements()), sorted((b - a).elements())
+    if len(only_a) == len(only_b) and all(map(_edge_of_rounding, only_a, only_b)):
+        return None
+    only_a, only_b = only_a[:limit], only_b[:limit]
     return f"rows {sum(a.values())} vs {sum(b.values())}; only spark: {only_a}; only sql: {only_b}"
