@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from salespanel.constants import MONTHLY, WEEKLY
-from salespanel.operators import duplicates, snapshots, validation
+from salespanel.operators import duplicates, snapshots, validation, withdrawals
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import collection, history, ingest, merge, monthly, weekly
 from salespanel.plans.data import SalesData
@@ -204,38 +204,84 @@ def _refresh_pairs(spark: SparkSession, data: SalesData, out_dir: str) -> tuple[
     return stored("pair_groups"), stored("pair_catalog")
 
 
-def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh summaries, facts, history and every report table under ``out_dir``.
+def load_new_files(spark: SparkSession, base_path: str, out_dir: str) -> tuple[SalesData, FileSummaries]:
+    """Bring summaries, facts and history in ``out_dir`` up to date with the landed files.
 
-    Returns one row per table written, with the load verdict (true only when
-    the newest file of every enabled source passed). ``out_dir`` defaults to a
-    fresh folder under the session's checkpoint directory; pass the same
-    folder on every launch to keep the summaries, facts and history growing
-    incrementally.
+    Withdrawn files, and copies of them that landed since, count as never
+    landed. Returns the stored tables to build reports from.
     """
-    out_dir = (out_dir or new_state_dir(spark, "reports")).rstrip("/")
     tables = Tables(spark, base_path)
-    written = []
-
     summaries = FileSummaries(spark, out_dir)
     summaries.add_new_files(tables)
     checked = summaries.read("checked")
+    resent = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
+    withdrawn = withdrawals.withdrawn_files(spark, out_dir)
+    if withdrawn is not None:
+        copies = withdrawals.with_copies(withdrawn, resent).join(withdrawn, "file_id", "left_anti")
+        if not copies.isEmpty():
+            withdrawals.record(copies, out_dir)
+            withdrawn = withdrawals.withdrawn_files(spark, out_dir)
+        tables.overrides["landed_files"] = tables.landed_files.join(withdrawn, "file_id", "left_anti")
+        checked = checked.join(withdrawn, "file_id", "left_anti")
+        resent = resent.join(withdrawn, "file_id", "left_anti")
 
-    stores = {}
+    facts = {}
     for grain in (MONTHLY, WEEKLY):
         store = FactStore(spark, f"{out_dir}/_{grain}_store", grain)
-        store.take(tables, tables.landed_files, checked=checked)
+        store.take(tables, tables.landed_files, checked=checked, withdrawn=withdrawn)
         schema = merge.MONTHLY_FACTS_SCHEMA if grain == MONTHLY else merge.WEEKLY_FACTS_SCHEMA
         store.facts(schema).write.mode("overwrite").parquet(f"{out_dir}/{grain}_facts")
-        stores[grain] = spark.read.schema(schema).parquet(f"{out_dir}/{grain}_facts").select(*store.columns)
-        written.append((f"{grain}_facts", f"{out_dir}/{grain}_facts"))
-
-    data = SalesData(spark, tables=tables, checked=checked, monthly_facts=stores[MONTHLY],
-                     weekly_facts=stores[WEEKLY])
-    data.__dict__["duplicates"] = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
+        facts[grain] = spark.read.schema(schema).parquet(f"{out_dir}/{grain}_facts").select(*store.columns)
+    data = SalesData(spark, tables=tables, checked=checked, monthly_facts=facts[MONTHLY], weekly_facts=facts[WEEKLY])
+    data.__dict__["duplicates"] = resent
     history.append_history(data, out_dir)
-    written.append(("fact_history", f"{out_dir}/fact_history"))
-    written.append(("brand_total_vintages", f"{out_dir}/brand_total_vintages"))
+    return data, summaries
+
+
+def withdraw_files(spark: SparkSession, base_path: str, file_ids: list[int] | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Take landed files back, with all their copies, and return the facts that remain.
+
+    ``out_dir`` is the folder that :func:`refresh_all_reports` maintains (by
+    default a fresh one). The ids are recorded there first, so a stop after
+    that loses nothing: the next withdrawal or refresh goes on from the record.
+    Each source then falls back to its newest other valid file; one without
+    any has no facts. ``file_ids`` default to every source's current file, and
+    ids that never landed are ignored.
+    """
+    out_dir = (out_dir or new_state_dir(spark, "reports")).rstrip("/")
+    tables = Tables(spark, base_path)
+    if file_ids is None:
+        summaries = FileSummaries(spark, out_dir)
+        summaries.add_new_files(tables)
+        checked, withdrawn = summaries.read("checked"), withdrawals.withdrawn_files(spark, out_dir)
+        if withdrawn is not None:
+            checked = checked.join(withdrawn, "file_id", "left_anti")
+        status = ingest.source_status(spark, base_path, data=SalesData(spark, tables=tables, checked=checked))
+        chosen = status.select(F.col("current_file_id").alias("file_id")).where("file_id IS NOT NULL")
+    else:
+        named = spark.createDataFrame([(i,) for i in file_ids], "file_id long")
+        chosen = tables.landed_files.select("file_id").join(named, "file_id", "left_semi")
+    withdrawals.record(chosen, out_dir)
+    data, _ = load_new_files(spark, base_path, out_dir)
+    columns = ["source", "file_id", "period", "brand", "model", "sales"]
+    return data.monthly_facts.select(columns).unionByName(data.weekly_facts.select(columns))
+
+
+def refresh_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh summaries, facts, history and every report table under ``out_dir``.
+
+    Returns one row per table written, with the load verdict (true only when
+    the newest file of every enabled source passed). ``out_dir`` defaults to a
+    fresh folder under the session's checkpoint directory; pass the same
+    folder on every launch to keep the summaries, facts and history growing
+    incrementally.
+    """
+    out_dir = (out_dir or new_state_dir(spark, "reports")).rstrip("/")
+    data, summaries = load_new_files(spark, base_path, out_dir)
+    tables = data.tables
+    written = [(name, f"{out_dir}/{name}")
+               for name in ("monthly_facts", "weekly_facts", "fact_history", "brand_total_vintages")]
 
     from_summaries = {
         "bad_cell_quarantine": summaries.read("bad_cells"),

@@ -9,7 +9,7 @@ import pytest
 from salespanel.plans import reference_sql
 from tests.compare import diff, duckdb_frame
 
-MODULES = ["ingest", "facts", "monthly", "weekly", "collection", "history", "estimates", "brands"]
+MODULES = ["ingest", "facts", "monthly", "weekly", "collection", "history", "estimates", "brands", "refresh"]
 STREAMING = {"streaming_run_health": "salespanel.streaming.runs"}
 
 
