@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salespanel.llm import bpe, language, packing, personal_data, repeats, simhash, token_files, top_matches, toxicity
+from salespanel.llm import alignment, bpe, language, packing, personal_data, repeats, simhash, token_files, top_matches, toxicity
 from salespanel.session import new_state_dir
 
 TOXIC_FROM = 0.3
@@ -86,3 +86,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return repeats.repeat_summary(table(spark, folder, "documents"), length=400)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.alignment_summary(table(spark, folder, "documents"), *paths)
