@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salespanel.llm import alignment, bpe, language, packing, personal_data, repeats, simhash, token_files, top_matches, toxicity
+from salespanel.llm import (
+    alignment,
+    bpe,
+    language,
+    ngram_join,
+    packing,
+    personal_data,
+    repeats,
+    simhash,
+    token_files,
+    top_matches,
+    toxicity,
+)
 from salespanel.session import new_state_dir
 
 TOXIC_FROM = 0.3
@@ -92,3 +104,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
     paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return alignment.alignment_summary(table(spark, folder, "documents"), *paths)
+
+
+def documents_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their 4-word shingles."""
+    return ngram_join.ngram_groups(table(spark, folder, "documents"), words=4, percent=85)
