@@ -74,6 +74,12 @@ class SalesData:
     def current_weekly(self) -> DataFrame:
         return self.current(WEEKLY)
 
+    def current_lines(self, grain: str) -> DataFrame:
+        """Source, brand and model of every line of the current files, without their cells."""
+        files = self.current_monthly if grain == MONTHLY else self.current_weekly
+        lines, files = selection.pin_lines(self.tables.lines(grain), files.select("file_id", "source"))
+        return lines.select("file_id", "brand", "model").join(files, "file_id").select("source", "brand", "model")
+
     def facts_for(self, files: DataFrame, grain: str, keep: list[str] | None = None) -> DataFrame:
         """Long facts of the given files, at most one per source (read from the grain's line table)."""
         keep = keep or ["source"]

@@ -7,11 +7,14 @@ entity's periods, never raw fact rows.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salespanel.functions.numbers import format_pct, format_units, plus_zero, wall_clock
+from salespanel.constants import MONTHLY, WEEKLY
+from salespanel.functions.numbers import format_pct, format_units, plus_zero, round_half_even, wall_clock
 from salespanel.operators import crosstab, growth, shares
+from salespanel.operators.breaks import level_breaks
 from salespanel.plans.data import SalesData
 
 YOY_COLUMNS = ["source", "brand", "period", "sales", "prior_sales", "yoy_pct"]
@@ -53,9 +56,9 @@ def model_totals_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def brand_positions(facts: DataFrame) -> DataFrame:
+def brand_positions(rows: DataFrame) -> DataFrame:
     """Distinct non-null brands per source numbered in code-point order."""
-    distinct = facts.where(F.col("brand").isNotNull()).select("source", "brand").distinct()
+    distinct = rows.where(F.col("brand").isNotNull()).select("source", "brand").distinct()
     w = Window.partitionBy("source").orderBy("brand")
     return distinct.withColumn("position", F.row_number().over(w).cast("int"))
 
@@ -196,10 +199,10 @@ def model_monthly_trend(spark: SparkSession, base_path: str, brand: str | None =
     The brand is matched exactly; by default it is the first brand in
     code-point order over all monthly facts, the selection a reader starts from.
     """
-    facts = (data or SalesData(spark, base_path)).monthly_facts
+    data = data or SalesData(spark, base_path)
     if brand is None:
-        brand = facts.agg(F.min("brand")).first()[0]
-    return facts.where(F.col("brand") == F.lit(brand)).select("source", "period", "model", "sales")
+        brand = data.current_lines(MONTHLY).agg(F.min("brand")).first()[0]
+    return data.monthly_facts.where(F.col("brand") == F.lit(brand)).select("source", "period", "model", "sales")
 
 
 def model_yoy(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
@@ -253,14 +256,14 @@ def models_per_brand(spark: SparkSession, base_path: str, data: SalesData | None
 def distinct_brands(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """The brand list per source in code-point order, as offered for selection."""
     data = (data or SalesData(spark, base_path))
-    facts = data.monthly_facts.select("source", "brand").unionByName(data.weekly_facts.select("source", "brand"))
-    return brand_positions(facts).select("source", "brand", "position")
+    lines = data.current_lines(MONTHLY).unionByName(data.current_lines(WEEKLY))
+    return brand_positions(lines).select("source", "brand", "position")
 
 
 def default_compare_brands(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """The first two brands of each monthly source: the default comparison selection."""
-    facts = (data or SalesData(spark, base_path)).monthly_facts
-    return brand_positions(facts).where(F.col("position") <= 2).select("source", "brand", "position")
+    lines = (data or SalesData(spark, base_path)).current_lines(MONTHLY)
+    return brand_positions(lines).where(F.col("position") <= 2).select("source", "brand", "position")
 
 
 def brand_compare_table(spark: SparkSession, base_path: str, brands: list[str] | None = None,
@@ -269,7 +272,7 @@ def brand_compare_table(spark: SparkSession, base_path: str, brands: list[str] |
     """Sales and growth of two or more brands side by side, newest month first.
 
     One column pair ``<brand>_sales``, ``<brand>_yoy_pct`` per brand, in the
-    order given. By default: the first monthly source and its first two brands
+    order given, rounded to one decimal. By default: the first monthly source and its first two brands
     in code-point order. Fewer than two distinct brands raise ``ValueError``.
     """
     data = (data or SalesData(spark, base_path))
@@ -296,10 +299,34 @@ def brand_compare_table(spark: SparkSession, base_path: str, brands: list[str] |
         if formatted:
             cols += [format_units(s).alias(f"{b}_sales"), format_pct(g).alias(f"{b}_yoy_pct")]
         else:
-            cols += [s.alias(f"{b}_sales"), g.alias(f"{b}_yoy_pct")]
+            cols += [round_half_even(s, 1).alias(f"{b}_sales"), round_half_even(g, 1).alias(f"{b}_yoy_pct")]
     return wide.select(*cols).orderBy(F.desc("period"))
 
 
+def brand_level_breaks(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
+    """Months in which a brand moved to a lastingly higher or lower share of its source's market.
+
+    The share takes out the season. Levels before and after are means of the
+    stretches on either side, in percent of all brands' sales. Each task holds
+    single brands' periods only.
+    """
+    totals = (data or SalesData(spark, base_path)).brand_totals
+    market = market_totals_of(totals).where("sales > 0").withColumnRenamed("sales", "market")
+    levels = totals.join(market, ["source", "period"]).select(
+        "source", "brand", "period", (F.col("sales") / F.col("market") * 100).alias("level")
+    )
+
+    def find(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("period", ignore_index=True)
+        cuts = level_breaks(series["level"].to_numpy())
+        means = [series["level"][i:j].mean() for i, j in zip([0, *cuts], [*cuts, len(series)])]
+        return series.loc[cuts, ["source", "brand", "period"]].assign(level_before=means[:-1], level_after=means[1:])
+
+    return levels.groupBy("source", "brand").applyInPandas(
+        find, "source string, brand string, period date, level_before double, level_after double"
+    )
+
+
 def source_brand_spread(spark: SparkSession, base_path: str, data: SalesData | None = None) -> DataFrame:
     """How far monthly sources disagree on the same brand and month (never merged, only compared)."""
     totals = (data or SalesData(spark, base_path)).brand_totals

@@ -22,6 +22,7 @@ STANDALONE = frozenset(
         "late_files",
         "repeated_model_lines",
         "brand_name_variants",
+        "silent_collector_alarms",
         "streaming_run_health",
     }
 )

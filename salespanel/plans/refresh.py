@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from salespanel.constants import MONTHLY, WEEKLY
+from salespanel.constants import MONTHLY, NO_LINES, WEEKLY
 from salespanel.operators import duplicates, snapshots, validation, withdrawals
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import collection, history, ingest, merge, monthly, weekly
@@ -56,13 +56,19 @@ REPORTS = {
     "brand_selection_report": monthly.brand_selection_report,
     "model_monthly_table": monthly.model_monthly_table,
     "model_month_matrix": monthly.model_month_matrix,
+    "model_monthly_trend": monthly.model_monthly_trend,
     "model_yoy": monthly.model_yoy,
+    "model_sales_ranking": monthly.model_sales_ranking,
+    "brand_level_breaks": monthly.brand_level_breaks,
+    "brand_totals_as_of": monthly.brand_totals_as_of,
     "model_share_by_month": monthly.model_share_by_month,
     "models_per_brand": monthly.models_per_brand,
     "distinct_brands": monthly.distinct_brands,
     "default_compare_brands": monthly.default_compare_brands,
     "source_brand_spread": monthly.source_brand_spread,
     "weekly_brand_totals": weekly.weekly_brand_totals,
+    "brand_average_price": weekly.brand_average_price,
+    "model_weekly_trend": weekly.model_weekly_trend,
     "model_weekly_table": weekly.model_weekly_table,
     "model_share": weekly.model_share,
     "share_slices": weekly.share_slices,
@@ -113,11 +119,27 @@ class FileSummaries:
             return None
         return self.spark.read.parquet(path).where(F.col("batch") <= last).drop("batch")
 
+    def checked(self) -> DataFrame | None:
+        """The verdict of every file seen; one without lines at first counts as judged later."""
+        rows = self.read("checked")
+        if rows is None:
+            return None
+        empty = F.col("error").eqNullSafe(NO_LINES)
+        return rows.where(~empty).unionByName(rows.where(empty).join(rows.where(~empty).select("file_id"), "file_id", "left_anti"))
+
     def add_new_files(self, tables: Tables) -> int:
-        """Summarise files not seen before; returns how many there were."""
-        known = self.read("checked")
+        """Summarise files not seen before, or seen before their lines arrived; returns how many there were."""
+        known = self.checked()
         files = tables.landed_files
         if known is not None:
+            known = known.select("file_id", "grain", "error")
+            waiting = known.where(F.col("error") == NO_LINES)
+            arrived = [
+                tables.lines(grain).select("file_id").join(F.broadcast(waiting.where(F.col("grain") == grain)), "file_id", "left_semi")
+                for grain in (MONTHLY, WEEKLY)
+            ]
+            if not waiting.isEmpty():
+                known = known.join(arrived[0].unionByName(arrived[1]).distinct(), "file_id", "left_anti")
             files = files.join(known.select("file_id"), "file_id", "left_anti")
         if files.isEmpty():
             return 0
@@ -213,7 +235,7 @@ def load_new_files(spark: SparkSession, base_path: str, out_dir: str) -> tuple[S
     tables = Tables(spark, base_path)
     summaries = FileSummaries(spark, out_dir)
     summaries.add_new_files(tables)
-    checked = summaries.read("checked")
+    checked = summaries.checked()
     resent = duplicates.duplicates_from_prints(tables.landed_files, summaries.read("fingerprints"))
     withdrawn = withdrawals.withdrawn_files(spark, out_dir)
     if withdrawn is not None:
@@ -254,7 +276,7 @@ def withdraw_files(spark: SparkSession, base_path: str, file_ids: list[int] | No
     if file_ids is None:
         summaries = FileSummaries(spark, out_dir)
         summaries.add_new_files(tables)
-        checked, withdrawn = summaries.read("checked"), withdrawals.withdrawn_files(spark, out_dir)
+        checked, withdrawn = summaries.checked(), withdrawals.withdrawn_files(spark, out_dir)
         if withdrawn is not None:
             checked = checked.join(withdrawn, "file_id", "left_anti")
         status = ingest.source_status(spark, base_path, data=SalesData(spark, tables=tables, checked=checked))

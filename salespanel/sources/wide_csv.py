@@ -80,7 +80,7 @@ def split_header(header: list[str]) -> tuple[list[str], list[str]]:
     return header[:n_ids], header[n_ids:]
 
 
-def _id_role(raw: str) -> str | None:
+def id_role(raw: str) -> str | None:
     clean = raw.replace(BYTE_ORDER_MARK, "").strip(" ")
     return {ID_HEADER[0]: "brand", ID_HEADER[1]: "model", ID_HEADER[2]: "price"}.get(clean)
 
@@ -121,9 +121,9 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
             .option("columnNameOfCorruptRecord", "odd_line")
             .option("columnPruning", False)  # pruned lines are not checked for their number of fields
             .csv([f.path for f in group])
-            .withColumn("uri", _one_slash(F.col("_metadata.file_path")))
+            .withColumn("uri", one_slash(F.col("_metadata.file_path")))
         )
-        roles = {_id_role(h): i for i, h in enumerate(ids)}
+        roles = {id_role(h): i for i, h in enumerate(ids)}
         id_cols = {role: (F.col(f"c{roles[role]}") if role in roles else F.lit(None).cast("string"))
                    for role in ("brand", "model", "price")}
         period_cells = F.array(*[F.col(name) for name in names[len(ids):]]).cast("array<string>")
@@ -133,14 +133,14 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
         cells = F.when(F.col("odd_line").isNull(), period_cells).otherwise(
             F.slice(F.concat(period_cells, beyond), F.lit(1), n_cells)
         )
-        ids_by_uri = spark.createDataFrame([(_uri(spark, f.path), f.file_id) for f in group], "uri string, file_id long")
+        ids_by_uri = spark.createDataFrame([(file_uri(spark, f.path), f.file_id) for f in group], "uri string, file_id long")
         parts.append(
             body.select(
                 "uri",
                 *[F.when(c != "", c).alias(role) for role, c in id_cols.items()],
                 cells.alias("cells"),
             )
-            .join(ids_by_uri.withColumn("uri", _one_slash(F.col("uri"))), "uri")
+            .join(ids_by_uri.withColumn("uri", one_slash(F.col("uri"))), "uri")
             .select(*[f.name for f in LINES_SCHEMA.fields])
         )
     lines = parts[0] if parts else spark.createDataFrame([], LINES_SCHEMA)
@@ -149,12 +149,12 @@ def read_wide_csv(spark: SparkSession, files: Iterable[WideFile]) -> tuple[DataF
     return manifest, lines
 
 
-def _uri(spark: SparkSession, path: str) -> str:
+def file_uri(spark: SparkSession, path: str) -> str:
     """The path as its file system names it, encoded like the paths that the file source reports."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toUri().toString()
 
 
-def _one_slash(uri: Column) -> Column:
+def one_slash(uri: Column) -> Column:
     """``file:///a`` and ``file:/a`` are the same file."""
     return F.regexp_replace(uri, "^file:/+", "file:/")

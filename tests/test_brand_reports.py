@@ -106,3 +106,15 @@ def test_withdrawn_files_stay_away(spark, landed, scratch_dir):
     assert {r.file_id for r in history.read_history(spark, scratch_dir).select("file_id").distinct().collect()} == {1, 2}
     assert {r.file_id for r in withdrawals.withdrawn_files(spark, scratch_dir).collect()} == {3, 4}
     assert files(refresh.withdraw_files(spark, landed, [1, 2], scratch_dir)) == {("w_src", 5)}
+
+
+def test_lines_may_arrive_after_their_file(spark, tmp_path, scratch_dir):
+    header = FEBRUARY_FILE.strip().split("\n")[0]
+    early, late = str(tmp_path / "early"), str(tmp_path / "late")
+    file = {"file_id": 1, "source": "m_src", "grain": "monthly"}
+    write_landing(spark, early, [file | {"csv": header}])
+    write_landing(spark, late, [file | {"csv": FEBRUARY_FILE}])
+    for folder, n in [(early, 0), (early, 0), (late, 9), (late, 9)]:
+        data, summaries = refresh.load_new_files(spark, folder, scratch_dir)
+        assert data.monthly_facts.count() == n
+        assert [r.ok for r in summaries.checked().collect()] == [n > 0]
