@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -31,7 +32,8 @@ ADDRESS_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789.
 HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: numbers with their signs and separators; every numeric pattern matches inside one such run
 NUMERIC_RUN = re.compile(r"[0-9+(][0-9 +().-]{6,}")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: starts at the first of its digits only and never gives any back, so a long run of digits is read once
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -212,9 +214,18 @@ def find_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Spa
     text = text or ""
     base = base_spans(text)
     found = list(base)
+    taken: list[tuple[int, int]] = []  # what all spans cover, in order and without overlaps
+    for start, end in sorted(s[1:] for s in base):
+        if taken and start < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
     for span, votes in _candidates(text):
-        if model.accepts(span[0], votes) and all(span[2] <= s[1] or s[2] <= span[1] for s in found):
+        at = bisect_left(taken, span[1:])
+        free = (at == 0 or taken[at - 1][1] <= span[1]) and (at == len(taken) or span[2] <= taken[at][0])
+        if free and model.accepts(span[0], votes):
             found.append(span)
+            taken.insert(at, span[1:])
     order: Callable[[Span], tuple[int, int]] = lambda s: (s[1], KINDS.index(s[0]))
     return sorted(base, key=order), sorted(found, key=order)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -266,3 +267,11 @@ def test_shared_passages_share_a_hash(spark):
     near = {r.doc_id: r.near for r in found}
     assert 0 < near[1] < 1 and (near[2], near[3], near[4]) == (1.0, 1.0, 0.0)
     assert all((r.a == r.b) == (r.doc_id in (2, 3)) for r in found)
+
+
+def test_long_runs_of_digits_are_read_once():
+    started = time.process_time()
+    assert personal_data.base_spans("7" * 1_000_000) == []
+    spans = personal_data.base_spans("12345.6.7.8.9 x 1.2.3.4.5.6.7.8 " + "1 " * 200_000)
+    assert [s for s in spans if s[0] == "ip"] == [("ip", 16, 23), ("ip", 24, 31)]
+    assert time.process_time() - started < 3
