@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,11 +110,11 @@ def decode_blocks(blocks: list[dict], symbols: np.ndarray, shares: np.ndarray) -
 
 BLOCK = pa.struct([("start", pa.int64()), ("n_tokens", pa.int64()), ("crc32", pa.int64()), ("states", pa.binary()), ("words", pa.binary())])
 SEGMENT = pa.schema([
-    ("first_doc", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
+    ("segment", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
     ("symbols", pa.binary()), ("shares", pa.binary()), ("blocks", pa.list_(BLOCK)),
 ])
 SEGMENT_DDL = (
-    "first_doc long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, symbols binary, shares binary, "
+    "segment long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, symbols binary, shares binary, "
     "blocks array<struct<start: long, n_tokens: long, crc32: long, states: binary, words: binary>>"
 )
 
@@ -121,15 +122,16 @@ SEGMENT_DDL = (
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
     """Encode all texts and write their ids to ``path`` in ascending order of ``doc_id``.
 
-    Every document ends with ``end_id``; a null text is an empty one.
+    Every document ends with ``end_id``; a null text is an empty one. Rows that
+    repeat an id are documents of their own, in the order of their texts.
     """
     end = end_id.to_bytes(4, "little")
 
-    def segment(doc_ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
+    def segment(number: int, doc_ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(parts), "<u4")
         symbols, shares = frequencies(ids)
         row = {
-            "first_doc": doc_ids[0], "n_tokens": len(ids), "doc_ids": doc_ids, "doc_tokens": [len(p) // 4 for p in parts],
+            "segment": number, "n_tokens": len(ids), "doc_ids": doc_ids, "doc_tokens": [len(p) // 4 for p in parts],
             "symbols": symbols.astype("<u4").tobytes(), "shares": shares.astype("<u4").tobytes(),
             "blocks": encode_blocks(ids, symbols, shares),
         }
@@ -139,19 +141,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         tokenizer = cached_tokenizer(tokenizer_path)
         doc_ids: list[int] = []
         parts: list[bytes] = []
-        size = 0
+        size, number = 0, TaskContext.get().partitionId() << 32  # partitions follow each other in the order of ids
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
                 parts.append(tokenizer.encode(text.as_py()) + end)
                 size += len(parts[-1]) // 4
                 if size >= SEGMENT_TOKENS:
-                    yield segment(doc_ids, parts)
-                    doc_ids, parts, size = [], [], 0
+                    yield segment(number, doc_ids, parts)
+                    doc_ids, parts, size, number = [], [], 0, number + 1
         if parts:
-            yield segment(doc_ids, parts)
+            yield segment(number, doc_ids, parts)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, SEGMENT_DDL).write.parquet(path)
 
 
@@ -177,9 +179,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     segments = spark.read.parquet(path)
     earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # one small row per segment
-    before = segments.select(F.col("first_doc").alias("first"), F.col("n_tokens").alias("size")).select(
+    before = segments.select(F.col("segment").alias("first"), F.col("n_tokens").alias("size")).select(
         "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")
     )
-    return segments.join(before, F.col("first_doc").eqNullSafe(F.col("first"))).mapInArrow(
+    return segments.join(before, F.col("segment") == F.col("first")).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
