@@ -4,11 +4,12 @@ Each component of the vectors is a sorted list. A query reads its lists from
 the end that raises its score and never looks a vector up out of turn. After
 each stretch of reading, what has been seen of a vector bounds its score from
 below, and the last value read from every unfinished list bounds it from
-above. Vectors whose upper bound is under the k-th best lower bound are out;
-once few are left, their final scores are added up.
+above. Vectors whose upper bound is under the k-th best lower bound are out.
+Once few are left, the lists are read on for these alone, which completes their
+scores.
 
-Vectors and queries are dealt into blocks, and numpy bounds all scores of two
-blocks at once.
+Vectors and queries are dealt into blocks, so each task holds a bounded part of
+both.
 """
 
 from __future__ import annotations
@@ -19,33 +20,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 8192
-QUERIES_AT_ONCE = 128
-FEW = 16  # vectors left for each wanted one at which reading stops
-DEPTHS = (0.5, 0.85, 1.0)  # shares of the lists read before the bounds are looked at
-
-
-def best_of_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that hold the ``k`` best vectors of each query, ties included."""
-    n = len(vectors)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    order = np.argsort(vectors, axis=0, kind="stable")
-    lists = np.take_along_axis(vectors, order, axis=0)
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
-    for depth in DEPTHS:
-        read = max(1, int(n * depth))
-        from_top, from_bottom = place >= n - read, place < read
-        high = up @ np.where(from_top, vectors, lists[n - read]).T + down @ np.where(from_bottom, vectors, lists[read - 1]).T
-        if read == n:
-            low = high
-        else:
-            low = up @ np.where(from_top, vectors, lists[0]).T + down @ np.where(from_bottom, vectors, lists[-1]).T
-        enough = np.partition(low, max(0, n - k), axis=1)[:, max(0, n - k)]
-        left = high >= enough[:, None]
-        if left.sum() <= FEW * k * len(queries):
-            break
-    return np.nonzero(left)
+BLOCK_QUERIES = 1024
+FEW = 16  # vectors left for each wanted one at which the bounds need no further look
+FIRST_READ = 64  # entries of every list in the first stretch; each stretch doubles what was read
+
+
+class SortedLists:
+    """One list of (vector, value) for each component, in ascending order of values."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
+        self.values = np.sort(vectors, axis=0).T.copy()
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Vectors that hold the ``k`` best of a query, ties included, with their scores.
+
+        Also returns how many entries of each list were read before the bounds settled it.
+        """
+        n = self.order.shape[1]
+        parts = [(np.flatnonzero(query > 0), True), (np.flatnonzero(query < 0), False)]
+        seen, score = np.zeros((n, len(query)), np.float32), np.zeros(n)
+        last, worst = np.zeros(len(query)), np.zeros(len(query))
+
+        def read_on(start: int, end: int, wanted: np.ndarray | None = None) -> None:
+            for lists, from_top in parts:
+                stretch = slice(n - end, n - start) if from_top else slice(start, end)
+                found, gains = self.order[lists, stretch], self.values[lists, stretch] * query[lists, None]
+                if wanted is None:
+                    seen[found, lists[:, None]] = 1
+                else:
+                    found, gains = found[wanted[found]], gains[wanted[found]]
+                score[:] += np.bincount(found.ravel(), gains.ravel(), n)
+                last[lists] = self.values[lists, n - end if from_top else end - 1] * query[lists]
+                worst[lists] = self.values[lists, 0 if from_top else n - 1] * query[lists]
+
+        read, depth = 0, min(FIRST_READ, n)
+        while True:
+            read_on(read, depth)
+            high = score + last.sum() - seen @ last
+            low = score + worst.sum() - seen @ worst
+            enough = np.partition(low, max(0, n - k))[max(0, n - k)]
+            left = high >= enough
+            if depth == n or left.sum() <= FEW * k:
+                break
+            read, depth = depth, min(2 * depth, n)
+        if depth < n:
+            read_on(depth, n, left)
+        places = np.flatnonzero(left)
+        return places, score[places], depth
 
 
 def top_matches(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256) -> DataFrame:
@@ -57,13 +79,15 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256)
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank
     by ``vec_id``, and a query never matches its own id. Vectors that are null
     or hold a null or non-finite component take no part, and vectors of
-    different lengths are not compared.
+    different lengths are not compared. Of rows that repeat a ``vec_id`` the
+    one with the smallest components counts.
     """
     usable = vectors.select(
         F.col("vec_id").cast("long"),
         F.col("embedding").cast("array<double>").alias("values"),
         F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"),
     ).where(F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    usable = usable.groupBy("vec_id").agg(F.min("values").alias("values"), F.max("asks").alias("asks"))
     size = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
     blocks, query_blocks = size["all"] // BLOCK_VECTORS + 1, size["asking"] // BLOCK_QUERIES + 1
     own = F.xxhash64("vec_id")
@@ -79,14 +103,12 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256)
         values = np.floor(scale * table["values"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
         found = []
         queries, query_ids, kept, kept_ids = values[asks], ids[asks], values[~asks], ids[~asks]
-        for at in range(0, len(queries) if len(kept) else 0, QUERIES_AT_ONCE):
-            some = queries[at : at + QUERIES_AT_ONCE]
-            q, v = best_of_block(some, kept, k + 1)  # one more, as the query may be among them
-            pairs = np.stack([query_ids[at + q], kept_ids[v], np.einsum("pd,pd->p", some[q], kept[v]).astype(np.int64)])
-            pairs = pairs[:, pairs[0] != pairs[1]]
-            pairs = pairs[:, np.lexsort((pairs[1], -pairs[2], pairs[0]))]
-            first = np.searchsorted(pairs[0], pairs[0])
-            found.append(pairs[:, np.arange(pairs.shape[1]) - first < k])
+        lists = SortedLists(kept)
+        for query, query_id in zip(queries, query_ids) if len(kept) else ():
+            places, scores, _ = lists.best(query, k + 1)  # one more, as the query may be among them
+            pairs = np.stack([np.full(len(places), query_id), kept_ids[places], scores.astype(np.int64)])
+            pairs = pairs[:, pairs[1] != query_id]
+            found.append(pairs[:, np.lexsort((pairs[1], -pairs[2]))[:k]])
         columns = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
         return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
