@@ -6,10 +6,10 @@ level, or into a new window, for which the sum of the squared counts becomes
 smallest: no level piles up, so whatever length comes next is likely to find a
 window that it completes.
 
-Documents may be cut. Full windows are cut off a long document first. When too
-many windows stay open, and at the end of a partition, their contents are run
-together and cut at the window length, so that at most one window of a
-partition is padded.
+Documents may be cut. Full windows are cut off a long document first. At the end
+of a partition the contents of the open windows are run together and cut at the
+window length, so that at most one window of a partition is padded. Squares keep
+the open windows few by themselves: some hundred, however many documents come.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salespanel.llm.tokens import cached_tokenizer
+from salespanel.llm.byte_level import encoder
 
 ID_BYTES = 4
-MAX_OPEN = 512
 
 Piece = tuple[int, int, int, bytes]  # document, tokens before the piece, tokens of the document, ids
 
@@ -38,7 +37,6 @@ class Packer:
         self.size = size
         self.counts = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
-        self.n_open = 0
 
     def add(self, doc_id: int, ids: bytes) -> Iterator[list[Piece]]:
         """Place one document; yields the windows that this fills."""
@@ -53,15 +51,11 @@ class Packer:
         window = self.open[level].pop() if level else []
         window.append((doc_id, whole // ID_BYTES, total, ids[whole:]))
         self.counts[level] -= level > 0
-        self.n_open -= level > 0
         if level + length == self.size:
             yield window
             return
         self.counts[level + length] += 1
         self.open.setdefault(level + length, []).append(window)
-        self.n_open += 1
-        if self.n_open > MAX_OPEN:
-            yield from self.close()
 
     def _best_level(self, length: int) -> int:
         """The fill level to take a window from, 0 for a new one."""
@@ -89,7 +83,7 @@ class Packer:
         if window:
             yield window
         self.counts[:] = 0
-        self.open, self.n_open = {}, 0
+        self.open = {}
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1) -> DataFrame:
@@ -106,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = cached_tokenizer(tokenizer_path), Packer(size)
+        encode, packer = encoder(tokenizer_path), Packer(size)
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(windows: Iterator[list[Piece]]) -> Iterator[tuple[int, ...]]:
@@ -126,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
         for batch in batches:
             found: list[tuple[int, ...]] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found.extend(rows(packer.add(doc_id, tokenizer.encode(text.as_py()) + end)))
+                found.extend(rows(packer.add(doc_id, encode(text.as_py()) + end)))
             yield table(found)
         yield table(list(rows(packer.close())))
 

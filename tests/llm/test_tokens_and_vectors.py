@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from salespanel.llm import bpe, packing, token_files, tokens, top_matches
+from salespanel.llm import bpe, byte_level, packing, token_files, tokens, top_matches
 
 PARTS = ["a", "B", "the", " ", "  ", "\n", "é", "É", ".", ",", "'s", "'T", "1", "23", "!", "́", "Σ", "\t", "漢", "İ",
          "<|endoftext|>", "#", " ", "_", "-"]
@@ -77,6 +77,30 @@ def test_packed_pieces_cover_every_document_once(spark):
     assert sorted(ends)[1:] == [64] * (len(ends) - 1)  # one window at most is padded
 
 
+def test_byte_level_ids_are_the_library_ones():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, encode = Tokenizer.from_file(path), byte_level.encoder(path)
+    for text in odd_texts(5000):
+        assert encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    other = tokenizer_file("word_bpe_49k.json")
+    assert byte_level.encoder(other)("Some words") == tokens.cached_tokenizer(other).encode("Some words")
+
+
+def test_packing_keeps_few_windows_open():
+    draw = np.random.default_rng(7)
+    packer, most, placed = packing.Packer(2048), 0, 0
+    lengths = np.minimum(draw.lognormal(6, 1.2, 12_000).astype(int) + 1, 30_000)
+    for n, length in enumerate(lengths.tolist()):
+        for window in packer.add(n, bytes(4 * length)):
+            # nothing is cut before the end but whole windows from the front of long documents
+            assert all((start + len(ids) // 4 == total) or len(window) == 1 for _, start, total, ids in window)
+            assert sum(len(ids) for *_, ids in window) == 4 * 2048
+            placed += 2048
+        most = max(most, int(packer.counts.sum()))
+    rest = [sum(len(ids) // 4 for *_, ids in window) for window in packer.close()]
+    assert placed + sum(rest) == lengths.sum() and most < 2000
+
+
 def test_packing_places_where_squares_grow_least():
     draw = random.Random(5)
     packer = packing.Packer(12)
@@ -121,6 +145,25 @@ def test_token_files_hold_all_documents_in_order(spark):
         start += len(ids)
 
 
+def test_repeated_ids_are_documents_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 2)
+    folder = f"{tempfile.mkdtemp(prefix='run-')}/ids"
+    rows = [(1, "one two three"), (1, "one two three"), (1, "four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), folder)
+    found = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.n_tokens) for r in found] == [(1, 0, 2), (1, 2, 4), (1, 6, 4)]
+
+
+def test_lists_are_read_only_as_far_as_needed():
+    draw = np.random.default_rng(3)
+    vectors = np.floor(draw.normal(0, 1, (4000, 1)) * [[250, -240, 5]] + draw.normal(0, 3, (4000, 3)))
+    query = np.array([200.0, -200.0, 1.0])
+    places, scores, read = top_matches.SortedLists(vectors).best(query, 5)
+    assert read < 2000 and (scores == vectors[places] @ query).all()
+    assert {*np.argsort(-(vectors @ query))[:5].tolist()} <= {*places.tolist()}
+
+
 def test_best_vectors_match_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(top_matches, "BLOCK_VECTORS", 150)
     monkeypatch.setattr(top_matches, "BLOCK_QUERIES", 20)
@@ -129,7 +172,7 @@ def test_best_vectors_match_a_full_comparison(spark, monkeypatch):
     values[100:140] = values[7]  # ties
     rows = [(n, v.tolist()) for n, v in enumerate(values)]
     odd = [(900, None), (950, [0.1] * 7 + [None]), (1000, [float("nan")] * 8), (1050, [float("inf")] * 8), (1100, [1.0, 2.0])]
-    frame = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
+    frame = spark.createDataFrame([*rows, *odd, *rows[:30]], "vec_id long, embedding array<double>")  # some rows twice
     whole = np.floor(values * 256).astype(int)
     want = []
     for q in range(0, 600, 10):
