@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,12 @@ BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS  # rows of each embedding table
 PIECE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, odd
 BATCH_WINDOWS = 4096
-CACHED_WORDS = 600_000
+#: words that a reader remembers, about 400 bytes each, and their characters; beyond either it starts afresh
+CACHED_WORDS = 100_000
+CACHED_CHARACTERS = 2_000_000
+#: texts scored together, and their bytes
+BATCH_TEXTS = 500
+BATCH_BYTES = 1_000_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "¡¿«»„“”‘’…–—"
 
 
@@ -187,20 +193,30 @@ class Reader:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.projected = np.empty((2, 0, 3 * STATE_SIZE), np.float32)
+        self.characters = 0
+        self.projected = np.empty((2, CACHED_WORDS, 3 * STATE_SIZE), np.float32)
+
+    def _room(self, n: int) -> None:
+        """Make ``projected`` hold ``n`` words, which only texts with more new words than usual need."""
+        if n > self.projected.shape[1]:
+            larger = np.empty((2, max(n, 2 * self.projected.shape[1]), 3 * STATE_SIZE), np.float32)
+            larger[:, : self.projected.shape[1]] = self.projected
+            self.projected = larger
 
     def indexed(self, texts: list[str | None]) -> list[np.ndarray]:
         """The words of every text as positions in ``projected``."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.characters > CACHED_CHARACTERS:
             self.forget()
         split = [(t or "").lower().split() for t in texts]
         known = self.known
         new = list({w for words in split for w in words if w not in known})
         if new:
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            parts = [new[i : i + 50_000] for i in range(0, len(new), 50_000)]
-            vectors = [self.network.embed([w.strip(MARKS) or w for w in part])[0] for part in parts]
-            self.projected = np.concatenate([self.projected, *map(self.network.project, vectors)], axis=1)
+            self._room(len(known) + len(new))
+            self.characters += sum(map(len, new))
+            for part in (new[i : i + 20_000] for i in range(0, len(new), 20_000)):
+                vectors, _ = self.network.embed([w.strip(MARKS) or w for w in part])
+                self.projected[:, len(known) : len(known) + len(part)] = self.network.project(vectors)
+                known.update(zip(part, range(len(known), len(known) + len(part))))
         return [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in split]
 
     def window_logits(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -309,14 +325,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> Ne
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
+def _in_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut so that no part holds many texts or bytes in its column ``texts``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        full = int(np.searchsorted(ends, BATCH_BYTES + (ends[at - 1] if at else 0), side="right"))
+        stop = min(at + BATCH_TEXTS, max(at + 1, full))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; texts without words score 0."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in _in_parts(batch, 1):
                 found = reader.scores(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], ["doc_id", "score"])
 
@@ -330,8 +356,7 @@ def without_toxic(docs: DataFrame, network: Network, threshold: float = 0.3) ->
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in _in_parts(batch, place):
                 yield part.filter(pa.array(reader.scores(part.column(place).to_pylist()) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
