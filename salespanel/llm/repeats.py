@@ -40,6 +40,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salespanel.llm.parts import in_parts
 from salespanel.llm.saved import saved
 
 GRAM_BYTES = 8
@@ -128,7 +129,7 @@ def _phrases_to_compare(texts: DataFrame, length: int) -> DataFrame:
     texts = texts.where(F.length("data") >= length)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, 1)):
             keys, ids, triggers = [], [], []
             for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = data.as_py()
@@ -150,7 +151,7 @@ def _phrases_to_compare(texts: DataFrame, length: int) -> DataFrame:
         """
         seen: dict[bytes, tuple[int, int] | None] = {}
         passages: dict[bytes, tuple[int, int] | None] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, 1)):
             rows: list[tuple] = []
             for doc_id, data, wanted, crowded in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 data, wanted, crowded = data.as_py(), set(wanted.as_py()), set(crowded.as_py())
@@ -298,7 +299,7 @@ def without_repeated_words(docs: DataFrame, words: int) -> DataFrame:
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, 1)):
             found = (WORD.findall(text.as_py()) for text in batch.column(1))
             codes = [b"".join([xxhash.xxh64_digest(word)[:CODE_BYTES] for word in text]) for text in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["doc_id", "data"])

@@ -19,10 +19,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salespanel.llm.parts import in_parts
+
 WINDOW_WORDS = 32
 STRIDE = WINDOW_WORDS // 2
 INPUT_SIZE = 16
@@ -34,9 +35,6 @@ BATCH_WINDOWS = 4096
 #: words that a reader remembers, about 400 bytes each, and their characters; beyond either it starts afresh
 CACHED_WORDS = 100_000
 CACHED_CHARACTERS = 2_000_000
-#: texts scored together, and their bytes
-BATCH_TEXTS = 500
-BATCH_BYTES = 1_000_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "¡¿«»„“”‘’…–—"
 
 
@@ -325,24 +323,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> Ne
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
-def _in_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut so that no part holds many texts or bytes in its column ``texts``."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(batch):
-        full = int(np.searchsorted(ends, BATCH_BYTES + (ends[at - 1] if at else 0), side="right"))
-        stop = min(at + BATCH_TEXTS, max(at + 1, full))
-        yield batch.slice(at, stop - at)
-        at = stop
-
-
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; texts without words score 0."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network)
         for batch in batches:
-            for part in _in_parts(batch, 1):
+            for part in in_parts(batch, 1):
                 found = reader.scores(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], ["doc_id", "score"])
 
@@ -356,7 +343,7 @@ def without_toxic(docs: DataFrame, network: Network, threshold: float = 0.3) ->
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network)
         for batch in batches:
-            for part in _in_parts(batch, place):
+            for part in in_parts(batch, place):
                 yield part.filter(pa.array(reader.scores(part.column(place).to_pylist()) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
