@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from salespanel.llm.byte_level import byte_level_tokenizer
+from salespanel.llm.parts import tidy
 from salespanel.session import new_state_dir
 
 #: texts are merged together up to this many characters, or one by one beyond
@@ -143,7 +144,7 @@ def _in_batches(docs: DataFrame, rows_of, schema: str) -> DataFrame:
                     ids, texts, size = [], [], 0
             yield rows_of(ids, texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(run), schema)
 
 
 def token_groups(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
@@ -217,7 +218,7 @@ def count_pairs(linked: DataFrame) -> DataFrame:
         keys, counts = _summed(*(np.concatenate(c) for c in zip((keys, counts), *waiting)))
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    return linked.select("pairs", "times").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return linked.select("pairs", "times").mapInArrow(tidy(count), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def alignment_summary(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
@@ -297,7 +298,7 @@ def alignment_summary(docs: DataFrame, byte_level_path: str, pieces_path: str) -
                 ["row", "pair", "times", "n_best", "count_sum"],
             )
 
-    rated = linked.select("row", "pairs", "times").mapInArrow(rate, "row long, pair long, times long, n_best long, count_sum long")
+    rated = linked.select("row", "pairs", "times").mapInArrow(tidy(rate), "row long, pair long, times long, n_best long, count_sum long")
     rare = counted.join(F.broadcast(top), F.col("pair") % n_b == F.col("b")).select("pair", "n", (F.col("n") == F.col("top")).alias("is_best"))
     sums = (
         rated.join(rare, "pair", "left")

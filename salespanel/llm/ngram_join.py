@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespanel.llm.components import connected_components
+from salespanel.llm.parts import tidy
 from salespanel.llm.saved import saved
 from salespanel.session import new_state_dir
 
@@ -115,7 +116,7 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
         yield flush()
 
     schema = "doc_id long, n_shingles long, digest binary, n_docs long, often binary, times binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(measure), schema)
 
 
 def _frequent(reports: DataFrame) -> np.ndarray:
@@ -127,7 +128,7 @@ def _frequent(reports: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(times)], ["shingle", "times"])
 
     n_docs = reports.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
-    counts = reports.select("often", "times").mapInArrow(unpack, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n"))
+    counts = reports.select("often", "times").mapInArrow(tidy(unpack), "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n"))
     often = counts.where(F.col("n") >= max(LEAST_FREQUENT, n_docs // FREQUENT_ONE_IN)).select("shingle").toArrow()
     return np.sort(often["shingle"].to_numpy().view(np.uint64))
 
@@ -217,8 +218,8 @@ def _possible(docs: DataFrame, own: DataFrame, special: DataFrame, often: np.nda
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["node", "n", "shingles", "n_routes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(special, "doc_id", "left").select("doc_id", "text", "wanted")
-    counted = texts.mapInArrow(deal, schema).groupBy("part").applyInArrow(count, schema)
-    measured = own.select("doc_id", "n_shingles").mapInArrow(sizes, schema)
+    counted = texts.mapInArrow(tidy(deal), schema).groupBy("part").applyInArrow(count, schema)
+    measured = own.select("doc_id", "n_shingles").mapInArrow(tidy(sizes), schema)
     return counted.unionByName(measured).groupBy("part").applyInArrow(choose, "node long, n long, shingles binary, n_routes long")
 
 
@@ -231,7 +232,7 @@ def _meeting_points(possible: DataFrame) -> DataFrame:
             nodes = np.repeat(batch.column(0).to_numpy(), [*map(len, sets)])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *sets])), pa.array(nodes)], ["shingle", "node"])
 
-    met = possible.select("node", "shingles", "n_routes").mapInArrow(routes, "shingle long, node long")
+    met = possible.select("node", "shingles", "n_routes").mapInArrow(tidy(routes), "shingle long, node long")
     firsts = met.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
     return met.join(firsts.select("shingle", "a"), "shingle").where("node <> a").select("a", F.col("node").alias("b")).distinct()
 
@@ -317,7 +318,7 @@ def _tree_links(dealt: DataFrame, percent: int) -> DataFrame:
             yield record(joined())
 
     blocks = dealt.repartition("block").sortWithinPartitions("block")
-    return blocks.select("block", "node", "n", "shingles", "known").mapInArrow(link, "a long, b long")
+    return blocks.select("block", "node", "n", "shingles", "known").mapInArrow(tidy(link), "a long, b long")
 
 
 def similar_sets(possible: DataFrame, percent: int) -> DataFrame:

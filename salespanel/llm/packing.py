@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespanel.llm.byte_level import encoder
+from salespanel.llm.parts import tidy
 
 ID_BYTES = 4
 
@@ -124,4 +125,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
             yield table(found)
         yield table(list(rows(packer.close())))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, ", ".join(f"{n} long" for n in names))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(pack), ", ".join(f"{n} long" for n in names))

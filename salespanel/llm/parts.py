@@ -1,8 +1,13 @@
-"""Smaller parts of the batches that Spark hands to a task."""
+"""How tasks keep their memory small: batches in parts, and freed memory handed back.
+
+Spark uses a Python process for many tasks. Allocators keep what a task has
+freed, so without handing it back every process holds the peaks of all stages.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +16,21 @@ import pyarrow.compute as pc
 PART_TEXTS = 500
 PART_BYTES = 1_000_000
 
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(work: Work) -> Work:
+    """``work`` for ``mapInArrow`` that returns freed memory to the system when its task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return run
+
 
 def in_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
     """``batch`` cut so that no part has many texts or bytes in its column ``texts``.

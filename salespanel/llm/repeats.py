@@ -40,7 +40,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salespanel.llm.parts import in_parts
+from salespanel.llm.parts import in_parts, tidy
 from salespanel.llm.saved import saved
 
 GRAM_BYTES = 8
@@ -177,7 +177,7 @@ def _phrases_to_compare(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], phrase_columns)
 
     phrase_columns = ["context", "doc_id", "trigger", "low", "before", "after"]
-    parsed = texts.mapInArrow(parse, "context long, doc_id long, trigger long")
+    parsed = texts.mapInArrow(tidy(parse), "context long, doc_id long, trigger long")
     # saved, so that a context with a large share of all phrases is a skewed join that Spark can split
     places = parsed.groupBy(F.col("context").alias("shared")).count().where("count > 1")
     shared = saved(places.select("shared", (F.col("count") > MAX_GROUP).alias("crowded")))
@@ -189,7 +189,7 @@ def _phrases_to_compare(texts: DataFrame, length: int) -> DataFrame:
     return (
         texts.join(saved(wanted), F.col("doc_id") == F.col("wanted_in"))
         .select("doc_id", "data", "triggers", "crowded")
-        .mapInArrow(cut, "context binary, doc_id long, trigger long, low int, before binary, after binary")
+        .mapInArrow(tidy(cut), "context binary, doc_id long, trigger long, low int, before binary, after binary")
     )
 
 
@@ -251,10 +251,10 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
     return (
         phrases.repartition(F.coalesce("context", F.encode(F.col("doc_id").cast("string"), "UTF-8")))
         .sortWithinPartitions("context")
-        .mapInArrow(compare, "doc_id long, start long, end long")
+        .mapInArrow(tidy(compare), "doc_id long, start long, end long")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .mapInArrow(_join_rows, "doc_id long, spans array<struct<start: long, end: long>>")
+        .mapInArrow(tidy(_join_rows), "doc_id long, spans array<struct<start: long, end: long>>")
     )
 
 
@@ -315,7 +315,7 @@ def without_repeated_words(docs: DataFrame, words: int) -> DataFrame:
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    return _shortened(docs, _spans(texts.mapInArrow(code, "doc_id long, data binary"), words * CODE_BYTES), shorten)
+    return _shortened(docs, _spans(texts.mapInArrow(tidy(code), "doc_id long, data binary"), words * CODE_BYTES), shorten)
 
 
 def _shortened(docs: DataFrame, spans: DataFrame, shorten: Callable[[str | None, list | None], str | None]) -> DataFrame:
@@ -351,5 +351,5 @@ def repeat_summary(docs: DataFrame, length: int = 400) -> DataFrame:
     return (
         texts.join(spans, F.col("doc_id") == F.col("found_in"), "left")
         .select("doc_id", "data", "spans")
-        .mapInArrow(summarise, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        .mapInArrow(tidy(summarise), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     )

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespanel.llm.components import connected_components
+from salespanel.llm.parts import tidy
 from salespanel.llm.saved import saved
 
 HASH_SEED = 42
@@ -81,7 +82,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(compute), "doc_id long, fingerprint long")
 
 
 class Anchors:
@@ -200,9 +201,9 @@ def close_links(prints: DataFrame, max_bits: int, spare_bits: int) -> DataFrame:
         if waiting:
             yield links(*(np.concatenate(parts) for parts in zip(*waiting)))
 
-    visits = prints.select("doc_id", "fingerprint").mapInArrow(visit, "anchor long, doc_id long, fingerprint long")
+    visits = prints.select("doc_id", "fingerprint").mapInArrow(tidy(visit), "anchor long, doc_id long, fingerprint long")
     met = visits.repartition("anchor").sortWithinPartitions("anchor")
-    return met.mapInArrow(compare, "a long, b long").distinct()
+    return met.mapInArrow(tidy(compare), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salespanel.llm.parts import in_parts
+from salespanel.llm.parts import in_parts, tidy
 
 WINDOW_WORDS = 32
 STRIDE = WINDOW_WORDS // 2
@@ -333,7 +333,7 @@ def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
                 found = reader.scores(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(score), "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, network: Network, threshold: float = 0.3) -> DataFrame:
@@ -346,4 +346,4 @@ def without_toxic(docs: DataFrame, network: Network, threshold: float = 0.3) ->
             for part in in_parts(batch, place):
                 yield part.filter(pa.array(reader.scores(part.column(place).to_pylist()) < threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(tidy(keep), docs.schema)
