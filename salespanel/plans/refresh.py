@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from salespanel.constants import MONTHLY, NO_LINES, WEEKLY
 from salespanel.operators import duplicates, snapshots, validation, withdrawals
 from salespanel.operators.factstore import FactStore
-from salespanel.plans import collection, history, ingest, merge, monthly, weekly
+from salespanel.plans import collection, history, ingest, merge, monthly, weekly, weeks
 from salespanel.plans.data import SalesData
 from salespanel.session import new_state_dir, path_exists
 from salespanel.sources.tables import Tables
@@ -74,6 +74,7 @@ REPORTS = {
     "share_slices": weekly.share_slices,
     "model_share_by_week": weekly.model_share_by_week,
     "weekly_iso_calendar": weekly.weekly_iso_calendar,
+    "monthly_totals_from_weeks": weekly.monthly_totals_from_weeks,
 }
 
 RUN_REPORTS = {
@@ -86,6 +87,9 @@ RUN_REPORTS = {
 }
 
 
+#: where every week ever published is kept; read it with :func:`salespanel.plans.weeks.read_weeks`
+WEEKLY_HISTORY = "_weekly_history"
+
 # Register width of the model sketches: 2^14 registers, about 0.8% standard error.
 SKETCH_LG_K = 14
 
@@ -257,6 +261,7 @@ def load_new_files(spark: SparkSession, base_path: str, out_dir: str) -> tuple[S
     data = SalesData(spark, tables=tables, checked=checked, monthly_facts=facts[MONTHLY], weekly_facts=facts[WEEKLY])
     data.__dict__["duplicates"] = resent
     history.append_history(data, out_dir)
+    weeks.append_weeks(data, f"{out_dir}/{WEEKLY_HISTORY}")
     return data, summaries
 
 

@@ -9,7 +9,7 @@ import pytest
 from salespanel.plans import reference_sql
 from tests.compare import diff, duckdb_frame
 
-MODULES = ["ingest", "facts", "monthly", "weekly", "collection", "history", "estimates", "brands", "refresh", "models"]
+MODULES = ["ingest", "facts", "monthly", "weekly", "weeks", "collection", "history", "estimates", "brands", "refresh", "models"]
 STREAMING = {"silent_collector_alarms": "salespanel.streaming.alarms", "streaming_run_health": "salespanel.streaming.runs"}
 
 
