@@ -4,6 +4,10 @@ Every run of ``GRAM`` characters is hashed, and the least hash of every window
 of ``WINDOW`` neighbouring runs is kept with its position, the rightmost one
 among equals. Two texts that share a passage of ``GRAM + WINDOW - 1``
 characters therefore share a kept hash, wherever the passage stands.
+
+Texts too short for that use narrower windows, and below the lengths in
+``SHORT_GRAMS`` also shorter runs. So a text of 4 or more characters shares a
+hash with every text that is no longer and holds two thirds of it in one piece.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 
 GRAM = 24
 WINDOW = 64
+#: shorter runs, and the length below which a text is hashed by them as well
+SHORT_GRAMS = {8: 72, 3: 24}
 BASE = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, odd
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -39,17 +45,14 @@ def gram_hashes(chars: np.ndarray, gram: int = GRAM) -> np.ndarray:
         power = power * power
 
 
-def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Kept hashes (32 bits) and their positions in characters; a short text is hashed whole."""
-    chars = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    if not len(chars):
-        return np.empty(0, np.uint32), np.empty(0, np.uint32)
+def _least_hashes(chars: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash of every window of runs with its position; windows end within two thirds of a short text."""
     with np.errstate(over="ignore"):
-        hashes = gram_hashes(chars, min(GRAM, len(chars)))
+        hashes = gram_hashes(chars, gram)
         mixed = (hashes ^ hashes >> np.uint64(29)) * BASE
     # the complement of the position makes the rightmost of equal hashes the least
     least = (mixed & ~LOW) | (LOW - np.arange(len(mixed), dtype=np.uint64))
-    window, width = min(WINDOW, len(least)), 1
+    window, width = max(1, min(WINDOW, 2 * len(chars) // 3 - gram + 1)), 1
     while width < window:
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
@@ -58,6 +61,17 @@ def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return (kept >> np.uint64(32)).astype(np.uint32), (LOW - (kept & LOW)).astype(np.uint32)
 
 
+def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Kept hashes (32 bits) and their positions in characters; a text shorter than every run is hashed whole."""
+    chars = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    if not len(chars):
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
+    grams = [GRAM, *(gram for gram, below in SHORT_GRAMS.items() if len(chars) < below)]
+    fitting = [gram for gram in grams if gram <= len(chars)] or [len(chars)]
+    hashes, positions = zip(*(_least_hashes(chars, gram) for gram in fitting))
+    return np.concatenate(hashes), np.concatenate(positions)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Shared part of two sets of hashes (Jaccard); 1 for two empty ones."""
     a, b = np.unique(a), np.unique(b)

@@ -269,6 +269,19 @@ def test_shared_passages_share_a_hash(spark):
     assert all((r.a == r.b) == (r.doc_id in (2, 3)) for r in found)
 
 
+def test_short_texts_share_a_hash_with_their_edited_form():
+    """The last third of a made-up text is replaced, in part or whole."""
+    draw = random.Random(11)
+    for n in range(4, 300):
+        text, other = ("".join(draw.choices("abcdefgh ", k=n)) for _ in range(2))
+        for end in ("", other[: n // 6], other[: n // 3]):
+            edited = text[: n - n // 3] + end
+            assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0, n
+    # unlike texts stay apart, whichever runs they are hashed by
+    short, long = words(21, 6), words(22, 90)
+    assert winnowing.likeness(winnowing.winnow(short)[0], winnowing.winnow(long)[0]) < 0.05
+
+
 def test_long_runs_of_digits_are_read_once():
     started = time.process_time()
     assert personal_data.base_spans("7" * 1_000_000) == []
