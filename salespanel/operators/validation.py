@@ -209,7 +209,7 @@ def bad_cells(files: DataFrame, monthly_lines: DataFrame, weekly_lines: DataFram
     Lines without a bad cell are dropped where they are read, so only the
     offending lines are exploded and joined to the manifest.
     """
-    lines = tagged_lines(monthly_lines, weekly_lines).where(F.exists("cells", is_bad_cell))
+    lines = tagged_lines(monthly_lines, weekly_lines).where(count_bad_cells(F.col("cells")) > 0)
     cells = lines.select(
         "grain",
         "file_id",

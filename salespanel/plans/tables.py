@@ -44,4 +44,4 @@ def weekly_facts(spark: SparkSession, base_path: str, path: str | None = None) -
 
 def fact_history(spark: SparkSession, base_path: str, path: str | None = None) -> DataFrame:
     """The facts of all snapshots; a later run with the same ``path`` appends only new ones."""
-    return history.append_history(SalesData(spark, base_path), path or new_state_dir(spark, "fact_history"))
+    return history.append_history(SalesData(spark, base_path), path or new_state_dir(spark, "fact_history"), with_totals=False)
