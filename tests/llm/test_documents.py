@@ -288,3 +288,45 @@ def test_long_runs_of_digits_are_read_once():
     spans = personal_data.base_spans("12345.6.7.8.9 x 1.2.3.4.5.6.7.8 " + "1 " * 200_000)
     assert [s for s in spans if s[0] == "ip"] == [("ip", 16, 23), ("ip", 24, 31)]
     assert time.process_time() - started < 3
+
+
+def test_recall_of_each_kind_of_personal_data(spark):
+    """All names, numbers, addresses and credentials here are made up for the test."""
+    draw = random.Random(5)
+    words = "the report says that prices rose again while stocks fell in most large towns".split()
+
+    def digits(n: int) -> str:
+        return "".join(draw.choices("0123456789", k=n))
+
+    def card() -> str:
+        body = digits(15)
+        return next(body + c for c in "0123456789" if personal_data._luhn(body + c))
+
+    names = sorted(personal_data.GIVEN_NAMES), sorted(personal_data.SURNAMES)
+    planted = {
+        "email": lambda: draw.choice([f"u{digits(3)}@mail.example.org", f"user{digits(2)} (at) mail (dot) example.com"]),
+        "ip": lambda: ".".join(str(draw.randrange(256)) for _ in range(4)),
+        "card": card,
+        "phone": lambda: draw.choice(["+1 ", "call "]) + f"({draw.randrange(200, 999)}) 555-{digits(4)}",
+        "secret": lambda: f'{draw.choice(["password", "token", "api_key"])} = "{draw.getrandbits(96):024x}"',
+        "person": lambda: draw.choice(["Mr. ", "Frau ", ""]) + f"{draw.choice(names[0])} {draw.choice(names[1])}",
+    }
+    decoys = [
+        lambda: f"{draw.choice(names[0])} {draw.choice(['Street', 'University', 'Bridge'])}",
+        lambda: f'mode = "{"-" * 12}"',
+        lambda: f"version {draw.randrange(10, 99)} {draw.randrange(10, 99)} 11",
+        lambda: "meet (at) noon",
+    ]
+    rows, kinds = [], [*planted, *[None] * len(decoys)]
+    for n in range(100 * len(kinds)):
+        kind = kinds[n % len(kinds)]
+        made = planted[kind]() if kind else decoys[n % len(kinds) - len(planted)]()
+        rows.append((n, " ".join([*draw.choices(words, k=8), made, *draw.choices(words, k=8)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(docs, personal_data.fit_span_model(docs)).collect()}
+    for at, kind in enumerate(kinds):
+        spans = [found[n] for n in range(at, len(rows), len(kinds))]
+        if kind:
+            assert sum(f"{kind}:" in s for s in spans) >= 90, kind
+        else:
+            assert sum(s != "" for s in spans) <= 5, rows[at]
