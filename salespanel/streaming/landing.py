@@ -1,32 +1,32 @@
 """The landing area as a stream: manifest rows and lines arrive in any order.
 
-A :class:`LandingState` folder keeps, per micro-batch, what arrived
-(``manifest/``, ``lines_<grain>/``) and the per-file line statistics of those
-lines (``stats/``); each is written under ``batch=<id>`` with overwrite, so a
-batch replayed after a failure rewrites the same files instead of adding
-copies. From these it derives, after every batch:
-
-* ``report/``: the ingest report over every file seen so far;
-* ``current_<grain>/``: the pointer to each source's current file and how
-  many of its lines had arrived when its facts were built;
-* ``facts_<grain>/``: facts partitioned by source, rebuilt for a source only
-  when its current file changed or received more lines (one dynamic
-  partition overwrite per batch);
-* ``brand_totals/``: monthly brand totals per source, rebuilt with the facts.
-
-Reads join facts and totals to the pointer, so a source whose file was
-replaced (or whose current file turned invalid as more lines arrived) never
-shows stale rows. The stream's own checkpoint lives in ``checkpoint/``.
+A :class:`LandingState` folder holds one subfolder ``batch=<id>`` per
+micro-batch in each of these parts:
+
+* ``manifest/`` and ``lines_<grain>/``: what arrived;
+* ``stats/``: the line statistics of those lines, per file;
+* ``checked/``: new verdicts on the files that the batch touched;
+* ``facts_<grain>/`` and ``brand_totals/``: the facts of every source whose
+  current file changed or received more lines;
+* ``current/``: one row naming the current file of every source and the batch
+  that holds its facts. It is written last and commits the whole batch.
+
+Nothing of an earlier batch is ever rewritten. Readers follow the last
+``current`` row, so they see every source either before or after a batch,
+never in between. A batch stopped half way is redone in its own subfolders,
+and a committed one that the stream replays is skipped. The stream's own
+checkpoint lives in ``checkpoint/``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salespanel.constants import MONTHLY, WEEKLY
 from salespanel.operators import selection, unpivot, validation
+from salespanel.plans.merge import MONTHLY_FACTS_SCHEMA, WEEKLY_FACTS_SCHEMA
 from salespanel.session import new_state_dir, path_exists
 from salespanel.sources.tables import LANDED_FILES_SCHEMA, LINES_SCHEMA
 from salespanel.streaming.sources import stream_table
@@ -45,13 +45,9 @@ STATS_SCHEMA = StructType(
     ]
 )
 
-POINTER_SCHEMA = StructType(
-    [
-        StructField("source", StringType()),
-        StructField("file_id", LongType()),
-        StructField("n_lines", LongType()),
-    ]
-)
+CURRENT_FILE = "struct<grain: string, source: string, file_id: long, n_lines: long, batch: int>"
+
+BRAND_TOTALS_SCHEMA = "source string, file_id long, brand string, period date, sales double"
 
 _MANIFEST_COLS = [f.name for f in LANDED_FILES_SCHEMA.fields]
 _LINE_COLS = [f.name for f in LINES_SCHEMA.fields]
@@ -68,115 +64,99 @@ class LandingState:
     def _dir(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        """All batches of a part, with their number in the column ``batch``."""
         path = self._dir(name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
         return self.spark.read.schema(schema).parquet(path)
 
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write one batch of a part; returns it as a table."""
+        path = f"{self._dir(name)}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def committed(self) -> tuple[int, list[Row]]:
+        """The last committed batch (-1 before the first) and the current file of every source."""
+        states = self._read("current", f"files array<{CURRENT_FILE}>")
+        last = states.orderBy(F.desc("batch")).first()
+        return (-1, []) if last is None else (last["batch"], last["files"])
+
     # ---------------------------------------------------------------- one batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler: store what arrived, then refresh the derived tables."""
-        files = batch.where(F.col("kind") == "file").select(*_MANIFEST_COLS)
-        files.write.mode("overwrite").parquet(f"{self._dir('manifest')}/batch={batch_id}")
-        stats = []
+        """foreachBatch handler: store what arrived, judge the files it touches and switch their sources."""
+        last, current = self.committed()
+        if batch_id <= last:
+            return
+        files = self._write(batch.where(F.col("kind") == "file").select(*_MANIFEST_COLS), "manifest", batch_id)
+        stats = self.spark.createDataFrame([], STATS_SCHEMA)
         for grain in self.grains:
-            lines = batch.where(F.col("kind") == grain).select(*_LINE_COLS)
-            lines.write.mode("overwrite").parquet(f"{self._dir('lines_' + grain)}/batch={batch_id}")
-            stats.append(validation.line_stats(lines.withColumn("grain", F.lit(grain))))
-        part = stats[0]
-        for s in stats[1:]:
-            part = part.unionByName(s)
-        part.select(*[F.col(f.name).cast(f.dataType) for f in STATS_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{self._dir('stats')}/batch={batch_id}"
-        )
-        self.refresh()
-
-    def checked(self) -> DataFrame:
-        manifest = self._read("manifest", LANDED_FILES_SCHEMA).drop("batch")
-        stats = validation.merge_stats(self._read("stats", STATS_SCHEMA).drop("batch"))
-        return validation.apply_file_rules(manifest, stats)
-
-    def refresh(self) -> None:
-        # The verdict of every file seen so far is written once as a table and
-        # read back, so the report and each grain's current files reuse it
-        # without re-deriving it or passing it through the driver.
-        self.checked().write.mode("overwrite").parquet(self._dir("checked"))
-        checked = self.spark.read.parquet(self._dir("checked"))
-        validation.ingest_report(checked).write.mode("overwrite").parquet(self._dir("report"))
-        for grain in self.grains:
-            self._refresh_grain(checked, grain)
-
-    def _refresh_grain(self, checked: DataFrame, grain: str) -> None:
-        current = selection.current_files(checked, grain).select("source", "file_id", "n_lines", "periods")
-        rows = current.collect()  # at most one per source
-        stored = self._read(f"current_{grain}", POINTER_SCHEMA).collect()  # at most one per source
-        old = {(r["source"], r["file_id"], r["n_lines"]) for r in stored}
-        changed = [r for r in rows if (r["source"], r["file_id"], r["n_lines"]) not in old]
+            lines = self._write(batch.where(F.col("kind") == grain).select(*_LINE_COLS), f"lines_{grain}", batch_id)
+            stats = stats.unionByName(validation.line_stats(lines.withColumn("grain", F.lit(grain))))
+        stats = self._write(stats, "stats", batch_id)
+        touched = files.select("file_id").unionByName(stats.select("file_id")).distinct()
+        self._write(self._judge(touched), "checked", batch_id)
+        checked = self._verdicts(batch_id)
+        state = [tuple(r) for grain in self.grains for r in self._switch_sources(checked, grain, current, batch_id)]
+        self._write(self.spark.createDataFrame([(state,)], f"files array<{CURRENT_FILE}>").coalesce(1), "current", batch_id)
+
+    def _judge(self, touched: DataFrame) -> DataFrame:
+        """Verdicts on the given files from all that has arrived of them."""
+        manifest = self._read("manifest", LANDED_FILES_SCHEMA).drop("batch").join(touched, "file_id", "left_semi")
+        stats = self._read("stats", STATS_SCHEMA).drop("batch").join(touched, "file_id", "left_semi")
+        return validation.apply_file_rules(manifest, validation.merge_stats(stats))
+
+    def _verdicts(self, up_to: int) -> DataFrame:
+        """The newest verdict on every file, as of a batch."""
+        schema = self._judge(self.spark.createDataFrame([], "file_id long")).schema
+        rows = self._read("checked", schema).where(F.col("batch") <= up_to)
+        newest = rows.groupBy("file_id").agg(F.max_by(F.struct(*schema.names), "batch").alias("newest"))
+        return newest.select("newest.*")
+
+    def _switch_sources(self, checked: DataFrame, grain: str, current: list[Row], batch_id: int) -> list[Row]:
+        """Write the facts of sources with a new or longer current file; returns every source's current file."""
+        newest = selection.current_files(checked, grain).select("grain", "source", "file_id", "n_lines", "periods")
+        rows = newest.collect()  # at most one per source
+        known = {(r["source"], r["file_id"], r["n_lines"]): r["batch"] for r in current if r["grain"] == grain}
+        changed = [r for r in rows if (r["source"], r["file_id"], r["n_lines"]) not in known]
         if changed:
-            files = self.spark.createDataFrame(changed, current.schema)
-            ids = [r["file_id"] for r in changed]
-            lines = self._read(f"lines_{grain}", LINES_SCHEMA).drop("batch").where(F.col("file_id").isin(ids))
-            long = unpivot.unpivot_lines(lines, F.broadcast(files), keep=["source"])
+            lines = self._read(f"lines_{grain}", LINES_SCHEMA).drop("batch")
+            lines, files = selection.pin_lines(lines, self.spark.createDataFrame(changed, newest.schema))
+            long = unpivot.unpivot_lines(lines, files.drop("grain", "n_lines"), keep=["source"])
             facts = unpivot.monthly_fact_rows(long) if grain == MONTHLY else unpivot.weekly_fact_rows(long)
-            (
-                facts.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source")
-                .parquet(self._dir(f"facts_{grain}"))
-            )
+            facts = self._write(facts, f"facts_{grain}", batch_id)
             if grain == MONTHLY:
-                totals = (
-                    self._read(f"facts_{grain}", self._facts_schema(grain))
-                    .where(F.col("source").isin([r["source"] for r in changed]))
-                    .join(F.broadcast(files.select("source", "file_id")), ["source", "file_id"])
-                    .where(F.col("brand").isNotNull())
-                    .groupBy("source", "file_id", "brand", "period")
-                    .agg(F.sum("sales").alias("sales"))
-                )
-                (
-                    totals.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("source")
-                    .parquet(self._dir("brand_totals"))
-                )
-        pointer = self.spark.createDataFrame(
-            [(r["source"], r["file_id"], r["n_lines"]) for r in rows], POINTER_SCHEMA
-        )
-        pointer.write.mode("overwrite").parquet(self._dir(f"current_{grain}"))
+                totals = facts.where(F.col("brand").isNotNull()).groupBy("source", "file_id", "brand", "period")
+                self._write(totals.agg(F.sum("sales").alias("sales")), "brand_totals", batch_id)
+        return [
+            Row(grain, r["source"], r["file_id"], r["n_lines"], known.get((r["source"], r["file_id"], r["n_lines"]), batch_id))
+            for r in rows
+        ]
 
     # ---------------------------------------------------------------- results
 
-    @staticmethod
-    def _facts_schema(grain: str) -> StructType:
-        from salespanel.plans.merge import MONTHLY_FACTS_SCHEMA, WEEKLY_FACTS_SCHEMA
-
-        return MONTHLY_FACTS_SCHEMA if grain == MONTHLY else WEEKLY_FACTS_SCHEMA
+    def _current(self, name: str, schema: StructType | str, grain: str) -> DataFrame:
+        """The rows of each source's current file, from the batch that wrote them last."""
+        files = [(r["file_id"], r["batch"]) for r in self.committed()[1] if r["grain"] == grain]
+        pointer = self.spark.createDataFrame(files, "file_id long, batch int")  # at most one per source
+        rows = self._read(name, schema).where(F.col("batch").isin([batch for _, batch in files]))
+        return rows.join(F.broadcast(pointer), ["file_id", "batch"])
 
     def report(self) -> DataFrame:
-        schema = validation.ingest_report(self.checked()).schema
-        return self._read("report", schema).select(*validation.REPORT_COLUMNS)
+        """The ingest report over every file seen so far."""
+        return validation.ingest_report(self._verdicts(self.committed()[0]))
 
     def facts(self, grain: str) -> DataFrame:
-        pointer = self._read(f"current_{grain}", POINTER_SCHEMA).select("source", "file_id")
-        facts = self._read(f"facts_{grain}", self._facts_schema(grain))
-        cols = unpivot.MONTHLY_FACT_COLUMNS if grain == MONTHLY else unpivot.WEEKLY_FACT_COLUMNS
-        return facts.join(F.broadcast(pointer), ["source", "file_id"]).select(*cols)
+        """The facts of every source's current file."""
+        schema = MONTHLY_FACTS_SCHEMA if grain == MONTHLY else WEEKLY_FACTS_SCHEMA
+        columns = unpivot.MONTHLY_FACT_COLUMNS if grain == MONTHLY else unpivot.WEEKLY_FACT_COLUMNS
+        return self._current(f"facts_{grain}", schema, grain).select(*columns)
 
     def brand_totals(self) -> DataFrame:
-        schema = StructType(
-            [
-                StructField("file_id", LongType()),
-                StructField("brand", StringType()),
-                StructField("period", self._facts_schema(MONTHLY)["period"].dataType),
-                StructField("sales", self._facts_schema(MONTHLY)["sales"].dataType),
-                StructField("source", StringType()),
-            ]
-        )
-        pointer = self._read(f"current_{MONTHLY}", POINTER_SCHEMA).select("source", "file_id")
-        totals = self._read("brand_totals", schema)
-        return totals.join(F.broadcast(pointer), ["source", "file_id"]).select("source", "brand", "period", "sales")
+        """Monthly sales of every source's brands."""
+        return self._current("brand_totals", BRAND_TOTALS_SCHEMA, MONTHLY).select("source", "brand", "period", "sales")
 
 
 def landing_stream(spark: SparkSession, base_path: str, grains: tuple[str, ...],

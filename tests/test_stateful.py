@@ -86,6 +86,40 @@ def test_landing_stream_restarts_from_checkpoint(spark, odd, arriving, scratch_d
     assert diff(state.facts("monthly").toPandas(), facts.monthly_facts(spark, odd).toPandas()) is None
 
 
+def test_landing_batch_switches_all_sources_at_once(spark, odd, scratch_dir, monkeypatch):
+    tables = Tables(spark, odd)
+    files = tables.landed_files.where("grain = 'monthly'").withColumn("kind", F.lit("file"))
+    lines = tables.monthly_lines.withColumn("kind", F.lit("monthly"))
+    cut = files.agg(F.percentile_approx("file_id", 0.5)).first()[0]
+
+    def arrived(which: str):
+        return files.where(which).unionByName(lines.where(which), allowMissingColumns=True)
+
+    state = landing.LandingState(spark, os.path.join(scratch_dir, "state"), ("monthly",))
+    assert state.facts("monthly").isEmpty() and state.report().isEmpty() and state.brand_totals().isEmpty()
+    state.process(arrived(f"file_id <= {cut}"), 0)
+    before = state.facts("monthly")
+    held = before.toPandas()
+    write = state._write
+
+    def stopped(rows, name, batch_id):
+        if name == "current":
+            raise RuntimeError("stopped before the commit")
+        return write(rows, name, batch_id)
+
+    monkeypatch.setattr(state, "_write", stopped)
+    with pytest.raises(RuntimeError):
+        state.process(arrived(f"file_id > {cut}"), 1)
+    assert diff(state.facts("monthly").toPandas(), held) is None
+    monkeypatch.undo()
+    state.process(arrived(f"file_id > {cut}"), 1)
+    state.process(arrived(f"file_id > {cut}"), 1)  # replayed by the stream after a restart
+    assert diff(before.toPandas(), held) is None  # a reader from before still has all it saw
+    assert diff(state.facts("monthly").toPandas(), facts.monthly_facts(spark, odd).toPandas()) is None
+    report = ingest.ingest_report(spark, odd).where("grain = 'monthly'")
+    assert diff(state.report().toPandas(), report.toPandas()) is None
+
+
 def test_run_health_with_repeats(spark, odd, arriving, scratch_dir):
     out = runs.run_health(spark, arriving, state_path=os.path.join(scratch_dir, "h"), max_files_per_trigger=1)
     got = spark.read.parquet(out)
