@@ -9,11 +9,13 @@ history through one sorted task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespanel.operators import validation
 
+RECENCY = "struct<collected_at: timestamp_ntz, landed_at: timestamp_ntz, file_id: long>"
+
 
 def recency_key() -> Column:
     """Struct ordering files by collected_at, then landed_at, then file_id."""
@@ -41,27 +43,33 @@ def current_files(checked: DataFrame, grain: str | None = None) -> DataFrame:
 def newest_valid_files(files: DataFrame, lines: DataFrame, grain: str) -> DataFrame:
     """As :func:`current_files` for files not checked yet, reading as few lines as possible.
 
-    Headers are judged from the manifest ``files``. Then only the newest file
-    of each source has its ``lines`` checked, and a source goes back one file
-    at a time for as long as its files fail. The result is a local relation
-    with at most one row per source.
+    Headers are judged from the manifest ``files``. Then the newest file of
+    each source has its ``lines`` checked. Sources whose files fail go on with
+    their next older ones, twice as many at once each time, so a long run of
+    bad files takes few rounds. The result is a local relation with at most
+    one row per source.
     """
     spark = files.sparkSession
     headed = validation.with_header_checks(files.where(F.col("grain") == grain))
-    headed = headed.where("id_header_ok AND period_header_ok").select(*files.columns)
-    older, valid = headed, []
+    older = headed.where("id_header_ok AND period_header_ok").select(*files.columns)
+    newest_first = Window.partitionBy("source").orderBy(recency_key().desc())
+    valid, at_once = {}, 1
     while True:
-        newest = newest_per_source(older).collect()
-        tried = spark.createDataFrame(newest, files.schema)
-        theirs = lines.where(F.col("file_id").isin([r["file_id"] for r in newest])).withColumn("grain", F.lit(grain))
-        checked = validation.apply_file_rules(tried, validation.line_stats(theirs))
-        verdicts = checked.collect()
-        valid += [r for r in verdicts if r["ok"]]
-        failed = [r["file_id"] for r in verdicts if not r["ok"]]
-        if not failed:
-            return spark.createDataFrame(valid, checked.schema)
-        bounds = tried.where(F.col("file_id").isin(failed)).select("source", recency_key().alias("failed"))
-        older = headed.join(F.broadcast(bounds), "source").where(recency_key() < F.col("failed")).select(*files.columns)
+        ranked = older.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= at_once)
+        tried = ranked.drop("place").collect()
+        theirs = lines.where(F.col("file_id").isin([r["file_id"] for r in tried])).withColumn("grain", F.lit(grain))
+        checked = validation.apply_file_rules(spark.createDataFrame(tried, files.schema), validation.line_stats(theirs))
+        valid |= {r["source"]: r for r in newest_per_source(checked.where("ok")).collect()}
+        oldest = {}
+        for r in tried:
+            recency = r["collected_at"], r["landed_at"], r["file_id"]
+            if r["source"] not in valid:
+                oldest[r["source"]] = min(recency, oldest.get(r["source"], recency))
+        if not oldest:
+            return spark.createDataFrame(list(valid.values()), checked.schema)
+        bounds = spark.createDataFrame([*oldest.items()], f"source string, oldest {RECENCY}")
+        older = older.join(F.broadcast(bounds), "source").where(recency_key() < F.col("oldest")).select(*files.columns)
+        at_once *= 2
 
 
 def pin_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from salespanel.operators import validation
 from salespanel.operators.factstore import FactStore
 from salespanel.plans import merge, monthly, tables
 from salespanel.plans.data import SalesData
@@ -45,6 +46,15 @@ def test_a_source_goes_back_to_its_last_valid_file(spark, scratch_dir):
     assert {(r.source, r.file_id) for r in as_of} == {("m_src", 1), ("other", 6)}
 
 
+def test_a_long_run_of_bad_files_takes_few_rounds(spark, scratch_dir, monkeypatch):
+    files = [landed(n, "junk,1" if n > 2 else f"{n},{n}", n) for n in range(1, 16)]
+    folder = write_landing(spark, scratch_dir, [*files, landed(30, "9,9", 1, "other")])
+    rounds, check = [], validation.line_stats
+    monkeypatch.setattr(validation, "line_stats", lambda lines: rounds.append(1) or check(lines))
+    assert current_ids(SalesData(spark, folder)) == {"m_src": 2, "other": 30}
+    assert len(rounds) == 4
+
+
 def test_no_files(spark, scratch_dir):
     folder = write_landing(spark, scratch_dir, [])
     assert current_ids(SalesData(spark, folder)) == {}
