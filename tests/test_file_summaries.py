@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from salespanel.functions.cells import count_bad_cells
 from salespanel.operators import validation
 from salespanel.plans.refresh import FileSummaries
 from salespanel.sources.tables import LANDED_FILES_SCHEMA, LINES_SCHEMA, Tables
@@ -27,3 +28,17 @@ def test_bad_cells_are_searched_only_in_files_that_have_some(spark, scratch_dir,
     assert summaries.add_new_files(tables) == 2
     assert [(r["file_id"], r["model"], r["cell"]) for r in summaries.read("bad_cells").collect()] == [(2, "m", "1,234")]
     assert searched[0].agg(F.collect_set("file_id").alias("ids")).first()["ids"] == [2]
+    search_plan = searched[0].where(count_bad_cells(F.col("cells")) > 0)._jdf.queryExecution().optimizedPlan().toString()
+    # the files are picked before their lines are searched
+    assert "RLIKE" in search_plan
+    assert not [step for step in search_plan.splitlines() if "Filter" in step and "RLIKE" in step]
+
+
+def test_bad_cells_counted_by_kind_give_the_same_line_statistics(spark):
+    lines = spark.createDataFrame(
+        [(1, "b", None, "p", ["3", None]), (1, "b", "m", "p", ["1,234", "x", " "]), (2, None, "m", "p", ["NaN", "-5"]), (3, "b", "m", "p", [])],
+        LINES_SCHEMA,
+    ).withColumn("grain", F.lit("monthly"))
+    counted = validation.line_stats(lines, validation.file_kind_counts(lines)).orderBy("file_id")
+    assert counted.collect() == validation.line_stats(lines).orderBy("file_id").collect()
+    assert [r["n_bad_cells"] for r in counted.collect()] == [2, 0, 0]
