@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 FEW = 16  # vectors left for each wanted one at which the bounds need no further look
-FIRST_READ = 64  # entries of every list in the first stretch; each stretch doubles what was read
+FIRST_READ = 64  # entries of every list in the first stretch; each stretch takes four times what was read
 
 
 class SortedLists:
@@ -39,16 +39,16 @@ class SortedLists:
         """
         n = self.order.shape[1]
         parts = [(np.flatnonzero(query > 0), True), (np.flatnonzero(query < 0), False)]
-        seen, score = np.zeros((n, len(query)), np.float32), np.zeros(n)
+        seen, score = np.zeros((len(query), n)), np.zeros(n)  # one row for each list
         last, worst = np.zeros(len(query)), np.zeros(len(query))
 
         def read_on(start: int, end: int, wanted: np.ndarray | None = None) -> None:
             for lists, from_top in parts:
                 stretch = slice(n - end, n - start) if from_top else slice(start, end)
                 found, gains = self.order[lists, stretch], self.values[lists, stretch] * query[lists, None]
-                if wanted is None:
-                    seen[found, lists[:, None]] = 1
-                else:
+                if wanted is None and end < n:
+                    seen[lists[:, None], found] = 1
+                elif wanted is not None:
                     found, gains = found[wanted[found]], gains[wanted[found]]
                 score[:] += np.bincount(found.ravel(), gains.ravel(), n)
                 last[lists] = self.values[lists, n - end if from_top else end - 1] * query[lists]
@@ -57,13 +57,15 @@ class SortedLists:
         read, depth = 0, min(FIRST_READ, n)
         while True:
             read_on(read, depth)
-            high = score + last.sum() - seen @ last
-            low = score + worst.sum() - seen @ worst
+            high = low = score  # as it is once all lists are read
+            if depth < n:
+                known = np.stack([last, worst]) @ seen
+                high, low = score + last.sum() - known[0], score + worst.sum() - known[1]
             enough = np.partition(low, max(0, n - k))[max(0, n - k)]
             left = high >= enough
             if depth == n or left.sum() <= FEW * k:
                 break
-            read, depth = depth, min(2 * depth, n)
+            read, depth = depth, min(4 * depth, n)
         if depth < n:
             read_on(depth, n, left)
         places = np.flatnonzero(left)
