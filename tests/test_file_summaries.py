@@ -6,8 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from salespanel.constants import ID_HEADER
 from salespanel.functions.cells import count_bad_cells
 from salespanel.operators import validation
+from salespanel.plans import history
+from salespanel.plans.data import SalesData
 from salespanel.plans.refresh import FileSummaries
 from salespanel.sources.tables import LANDED_FILES_SCHEMA, LINES_SCHEMA, Tables
 
@@ -42,3 +45,28 @@ def test_bad_cells_counted_by_kind_give_the_same_line_statistics(spark):
     counted = validation.line_stats(lines, validation.file_kind_counts(lines)).orderBy("file_id")
     assert counted.collect() == validation.line_stats(lines).orderBy("file_id").collect()
     assert [r["n_bad_cells"] for r in counted.collect()] == [2, 0, 0]
+
+
+def test_only_summaries_of_the_two_tables_are_stacked(spark):
+    monthly = spark.createDataFrame([(1, "b", None, "p", ["3", None, "x"]), (1, None, "m", "p", ["4"])], LINES_SCHEMA)
+    weekly = spark.createDataFrame([(2, "b", "m", "p", ["NaN"]), (1, "b", "m", "p", ["5"])], LINES_SCHEMA)
+    for summary in (validation.file_kind_counts, validation.line_stats):
+        found = validation.of_both_tables(summary, monthly, weekly)
+        assert sorted(found.collect()) == sorted(summary(validation.tagged_lines(monthly, weekly)).collect())
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan.split("Union")[0] and plan.split("Union")[1].count("Aggregate") == 2
+
+
+def test_brand_totals_are_summed_without_reading_the_facts_back(spark, scratch_dir, monkeypatch):
+    landed = datetime(2024, 8, 1)
+    file = (1, 1, "s", "monthly", "f1", [*ID_HEADER], ["202401"], landed, landed)
+    tables = Tables(spark, overrides={
+        "landed_files": spark.createDataFrame([file], LANDED_FILES_SCHEMA),
+        "monthly_lines": spark.createDataFrame([(1, "b", "m", "p", ["3"]), (1, "b", "n", "p", ["4"])], LINES_SCHEMA),
+        "weekly_lines": spark.createDataFrame([], LINES_SCHEMA),
+    })
+    summed, totals = [], history.brand_totals_of
+    monkeypatch.setattr(history, "brand_totals_of", lambda facts: summed.append(facts) or totals(facts))
+    history.append_history(SalesData(spark, tables=tables), scratch_dir)
+    assert [r["sales"] for r in history.read_history(spark, scratch_dir, "brand_total_vintages").collect()] == [7.0]
+    assert not [path for path in summed[0].inputFiles() if "/fact_history/" in path]
