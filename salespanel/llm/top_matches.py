op9_top_matches: queries share each reading of the sorted lists

Symptom: The search for nearest vectors spent nearly all of its time in Python, reading the same sorted lists again for every query.
Evidence: Over 51,282 vectors op9_top_matches took 2409 CPU seconds a GB, 2224 of them in Python, and CPU time grew as the input to the power 1.42.
Fix: 32 queries now share each reading of the lists, and one matrix product gives the bounds of them all. The next queries begin near the depth that the last ones needed.
Effect: at 0.6 GB of input CPU 310 -> 208 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 16352 -> 3331 s, shuffle 5.49 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 251 -> 48 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 273 -> 179 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,6 +8,9 @@ above. Vectors whose upper bound is under the k-th best lower bound are out.
 Once few are left, the lists are read on for these alone, which completes their
 scores.
 
+Queries that are handled together share each reading of the lists: it is laid
+out once, and one product gives the bounds of them all.
+
 Vectors and queries are dealt into blocks, so each task holds a bounded part of
 both.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
+TOGETHER = 32  # queries that share each reading of the lists
 FEW = 16  # vectors left for each wanted one at which the bounds need no further look
 FIRST_READ = 64  # entries of every list in the first stretch; each stretch takes four times what was read
 
@@ -32,44 +36,46 @@ class SortedLists:
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.sort(vectors, axis=0).T.copy()
 
+    def read(self, depth: int, top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+        """Values by list and vector after ``depth`` entries of every list, read from its top, then from its bottom.
+
+        ``top`` and ``bottom`` hold for each list what stands for the values not read yet.
+        """
+        n_lists, n = self.order.shape
+        known = np.repeat(np.concatenate([top, bottom])[:, None], n, axis=1)
+        np.put_along_axis(known[:n_lists], self.order[:, n - depth :], self.values[:, n - depth :], axis=1)
+        np.put_along_axis(known[n_lists:], self.order[:, :depth], self.values[:, :depth], axis=1)
+        return known
+
+    def best_of_each(self, queries: np.ndarray, k: int, depth: int = FIRST_READ) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """As :meth:`best` for several queries, which share each reading of the lists; the first goes to ``depth``."""
+        n = self.order.shape[1]
+        lowest, highest = self.values[:, 0], self.values[:, -1]
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])  # for lists read from the top, from the bottom
+        left, waiting = {}, np.arange(len(queries))
+        while depth < n and len(waiting):
+            low = weights[waiting] @ self.read(depth, lowest, highest)
+            low.partition(max(0, n - k), axis=1)
+            enough = low[:, max(0, n - k), None].copy()
+            del low
+            possible = weights[waiting] @ self.read(depth, self.values[:, n - depth], self.values[:, depth - 1]) >= enough
+            few = possible.sum(axis=1) <= FEW * k
+            left |= {q: (np.flatnonzero(row), depth) for q, row in zip(waiting[few], possible[few])}
+            waiting, depth = waiting[~few], 4 * depth
+        # read on to the end, which completes the scores of the vectors that are left
+        whole = self.read(n, lowest, highest)[: len(self.order)]
+        found = {q: (places, queries[q] @ whole[:, places], read) for q, (places, read) in left.items()}
+        for q, scores in zip(waiting, queries[waiting] @ whole):
+            places = np.flatnonzero(scores >= np.partition(scores, max(0, n - k))[max(0, n - k)])
+            found[q] = places, scores[places], n
+        return [found[q] for q in range(len(queries))]
+
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Vectors that hold the ``k`` best of a query, ties included, with their scores.
 
         Also returns how many entries of each list were read before the bounds settled it.
         """
-        n = self.order.shape[1]
-        parts = [(np.flatnonzero(query > 0), True), (np.flatnonzero(query < 0), False)]
-        seen, score = np.zeros((len(query), n)), np.zeros(n)  # one row for each list
-        last, worst = np.zeros(len(query)), np.zeros(len(query))
-
-        def read_on(start: int, end: int, wanted: np.ndarray | None = None) -> None:
-            for lists, from_top in parts:
-                stretch = slice(n - end, n - start) if from_top else slice(start, end)
-                found, gains = self.order[lists, stretch], self.values[lists, stretch] * query[lists, None]
-                if wanted is None and end < n:
-                    seen[lists[:, None], found] = 1
-                elif wanted is not None:
-                    found, gains = found[wanted[found]], gains[wanted[found]]
-                score[:] += np.bincount(found.ravel(), gains.ravel(), n)
-                last[lists] = self.values[lists, n - end if from_top else end - 1] * query[lists]
-                worst[lists] = self.values[lists, 0 if from_top else n - 1] * query[lists]
-
-        read, depth = 0, min(FIRST_READ, n)
-        while True:
-            read_on(read, depth)
-            high = low = score  # as it is once all lists are read
-            if depth < n:
-                known = np.stack([last, worst]) @ seen
-                high, low = score + last.sum() - known[0], score + worst.sum() - known[1]
-            enough = np.partition(low, max(0, n - k))[max(0, n - k)]
-            left = high >= enough
-            if depth == n or left.sum() <= FEW * k:
-                break
-            read, depth = depth, min(4 * depth, n)
-        if depth < n:
-            read_on(depth, n, left)
-        places = np.flatnonzero(left)
-        return places, score[places], depth
+        return self.best_of_each(query[None], k)[0]
 
 
 def top_matches(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256) -> DataFrame:
@@ -106,11 +112,16 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256)
         found = []
         queries, query_ids, kept, kept_ids = values[asks], ids[asks], values[~asks], ids[~asks]
         lists = SortedLists(kept)
-        for query, query_id in zip(queries, query_ids) if len(kept) else ():
-            places, scores, _ = lists.best(query, k + 1)  # one more, as the query may be among them
-            pairs = np.stack([np.full(len(places), query_id), kept_ids[places], scores.astype(np.int64)])
-            pairs = pairs[:, pairs[1] != query_id]
-            found.append(pairs[:, np.lexsort((pairs[1], -pairs[2]))[:k]])
+        depth = FIRST_READ
+        for start in range(0, len(queries) if len(kept) else 0, TOGETHER):
+            # one more than wanted, as the query may be among them
+            matches = lists.best_of_each(queries[start : start + TOGETHER], k + 1, depth)
+            # the next queries begin shortly before the depth that these needed
+            depth = max(FIRST_READ, min(read for *_, read in matches) // 4)
+            for query_id, (places, scores, _) in zip(query_ids[start:], matches):
+                pairs = np.stack([np.full(len(places), query_id), kept_ids[places], scores.astype(np.int64)])
+                pairs = pairs[:, pairs[1] != query_id]
+                found.append(pairs[:, np.lexsort((pairs[1], -pairs[2]))[:k]])
         columns = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
         return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 

@@ -164,6 +164,21 @@ def test_lists_are_read_only_as_far_as_needed():
     assert {*np.argsort(-(vectors @ query))[:5].tolist()} <= {*places.tolist()}
 
 
+def test_queries_share_each_reading_of_the_lists(monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors = np.floor(draw.normal(0, 1, (3000, 1)) * [[250, -240, 5]] + draw.normal(0, 3, (3000, 3)))
+    queries = np.array([[200.0, -200.0, 1.0], [0.0, 0.0, 0.0], [-1.0, -1.0, 300.0], [150.0, -190.0, 0.0]] * 8)
+    depths, read = [], top_matches.SortedLists.read
+    monkeypatch.setattr(top_matches.SortedLists, "read", lambda lists, depth, *rest: depths.append(depth) or read(lists, depth, *rest))
+    found = top_matches.SortedLists(vectors).best_of_each(queries, 5)
+    assert len(depths) < len(queries)
+    assert len({settled for *_, settled in found}) > 1  # some need their lists to the end
+    for query, (places, scores, _) in zip(queries, found, strict=True):
+        whole = vectors @ query
+        assert (scores == whole[places]).all()
+        assert {*np.flatnonzero(whole >= np.sort(whole)[-5])} <= {*places}
+
+
 def test_best_vectors_match_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(top_matches, "BLOCK_VECTORS", 150)
     monkeypatch.setattr(top_matches, "BLOCK_QUERIES", 20)
